@@ -1,0 +1,13 @@
+"""Assembling reference SQL from named common table expressions.
+
+The reference SQL of each stage states what the stage returns in plain SQL over
+the source tables (DuckDB dialect, default parameters). Tests run it next to the
+Spark job and compare the rows.
+"""
+
+from __future__ import annotations
+
+
+def with_ctes(ctes: list[tuple[str, str]], final: str) -> str:
+    body = ",\n".join(f"{name} AS (\n{sql.strip()}\n)" for name, sql in ctes)
+    return f"WITH {body}\n{final.strip()}"
