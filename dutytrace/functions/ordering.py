@@ -38,13 +38,15 @@ def order_keys(order: Sequence[tuple[str, bool]], types: dict[str, DataType]) ->
 
 
 def first_row(order: Sequence[tuple[str, bool]], payload: Sequence[str],
-              types: dict[str, DataType]) -> Column:
+              types: dict[str, DataType], where: Column | None = None) -> Column:
     """Aggregate giving the payload of the first row under ``order`` as a struct ``row``.
 
     Use as ``df.groupBy(k).agg(first_row(...).alias("x"))`` and read ``x.row.*``.
-    When ``order`` names every payload column the choice is deterministic.
+    When ``order`` names every payload column the choice is deterministic. With
+    ``where`` only rows meeting the condition compete; NULL when none does.
     """
-    return F.min(F.struct(*order_keys(order, types), F.struct(*payload).alias("row")))
+    key = F.struct(*order_keys(order, types), F.struct(*payload).alias("row"))
+    return F.min(key if where is None else F.when(where, key))
 
 
 def full_order(lead: Sequence[tuple[str, bool]], columns: Sequence[str]) -> list[tuple[str, bool]]:

@@ -77,14 +77,15 @@ def _foreign(us="us"):
     return F.col(us).isNull() | (F.col(us) != 1)
 
 
-def serial_facts(enriched: DataFrame, summary: bool = False) -> DataFrame:
+def serial_facts(enriched: DataFrame, summary: bool = False, first_foreign: bool = False) -> DataFrame:
     """One row per serial: its latest shipment and its first-shipment facts.
 
     Columns: ``serialnumber_join``, ``latest`` (struct of the latest row),
     ``firstshipmentcountry_us`` (``us`` of the earliest row, NULL kept) and
     ``firstintlshipmentdate`` (earliest time of a row whose ``us`` is not 1). With
     ``summary`` also counts, first and last dispatch, distinct country codes and the
-    numbers of foreign and returned shipments.
+    numbers of foreign and returned shipments. With ``first_foreign`` also
+    ``firstintlcountrycode``, the country code of the earliest row whose ``us`` is not 1.
     """
     aggs = [
         first_row(LATEST_ORDER, ENRICHED, ENRICHED_TYPES).alias("_latest"),
@@ -100,13 +101,17 @@ def serial_facts(enriched: DataFrame, summary: bool = False) -> DataFrame:
             F.count_if(F.col("us") == 0).alias("foreign_shipments"),
             F.count_if(F.col("sstatus") == "returned").alias("returned_shipments"),
         ]
+    if first_foreign:
+        aggs.append(first_row(EARLIEST_ORDER, ["customercountrycode"], ENRICHED_TYPES, where=_foreign())
+                    .alias("_first_foreign"))
     facts = enriched.groupBy("serialnumber_join").agg(*aggs)
-    rest = [c for c in facts.columns if c not in ("serialnumber_join", "_latest", "_first")]
+    rest = [c for c in facts.columns if c not in ("serialnumber_join", "_latest", "_first", "_first_foreign")]
+    extra = [F.col("_first_foreign.row.customercountrycode").alias("firstintlcountrycode")] if first_foreign else []
     return facts.select(
         "serialnumber_join",
         F.col("_latest.row").alias("latest"),
         F.col("_first.row.us").alias("firstshipmentcountry_us"),
-        *rest,
+        *rest, *extra,
     )
 
 
@@ -163,15 +168,17 @@ def _inventory_matches(inventory_items: DataFrame, po_items: DataFrame, factory_
 
 
 def match_factory_region(inventory_items: DataFrame, po_items: DataFrame, factory_pos: DataFrame,
-                         cfg: ClaimConfig = DEFAULT) -> DataFrame:
+                         cfg: ClaimConfig = DEFAULT, with_region: bool = False) -> DataFrame:
     """Each unit's PO item, paired with its received factory POs of the unit's region.
 
     A unit whose factory POs are all of the other region keeps one row with the
-    factory columns NULL; two matching factory POs give two rows.
+    factory columns NULL; two matching factory POs give two rows. ``with_region``
+    adds the unit's region as ``unit_region``.
     """
+    extra = [F.col("i._region").alias("unit_region")] if with_region else []
     return _inventory_matches(inventory_items, po_items, factory_pos, cfg).select(
         "i.serialnumber", "i.ponum", "i.product", F.col("p.id").alias("po_item_id"),
-        "f.fponum", "f.masterfponum")
+        "f.fponum", "f.masterfponum", *extra)
 
 
 def inventory_provenance(inventory_items: DataFrame, po_items: DataFrame, factory_pos: DataFrame,

@@ -189,3 +189,17 @@ class PartitionedTable:
     def _set_state(self, path: str, state: str) -> None:
         self.spark.createDataFrame([(state,)], "state STRING").coalesce(1) \
             .write.mode("overwrite").parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where one result feeds several branches of a plan and must be identical in
+    each (floating-point sums can differ between recomputations), and to keep a
+    lost executor from recomputing a long lineage.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/rdd")
+    return df.checkpoint(eager=True)
