@@ -16,7 +16,7 @@ import tempfile
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, DateType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -203,3 +203,87 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(spark)}/rdd")
     return df.checkpoint(eager=True)
+
+
+class BucketedTable:
+    """A Parquet table spread over hash buckets of a key, for merges by key.
+
+    ``upsert`` replaces every row whose key occurs in a batch and keeps the rest,
+    rewriting only the buckets the batch touches. Each touched bucket is rebuilt in
+    a staging folder first, so a merge that stops half way is finished by running it
+    again, and running the same batch twice leaves the same rows as running it once.
+    One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str,
+                 buckets: int = 64, bucket_col: str = "key_bucket"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+        self.bucket_col = bucket_col
+        self.full_schema = with_partition(schema, bucket_col, dtype=IntegerType())
+
+    def bucket_of(self, c) -> "F.Column":
+        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
+
+    @property
+    def columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
+
+    def exists(self) -> bool:
+        try:
+            self.spark.read.schema(self.full_schema).parquet(self.path).schema
+            return True
+        except AnalysisException:
+            return False
+
+    def read_partitioned(self) -> DataFrame:
+        return self.spark.read.schema(self.full_schema).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.read_partitioned().select(*self.columns)
+
+    def overwrite(self, df: DataFrame) -> None:
+        """Replace the whole table."""
+        (df.select(*self.columns).withColumn(self.bucket_col, self.bucket_of(F.col(self.key)))
+         .write.mode("overwrite").partitionBy(self.bucket_col).parquet(self.path))
+
+    def upsert(self, batch: DataFrame, batch_id: str) -> None:
+        """Replace the rows of every key in ``batch`` by the batch's rows."""
+        if not self.exists():
+            self.overwrite(batch.limit(0))
+        rows = batch.select(*self.columns).withColumn(self.bucket_col, self.bucket_of(F.col(self.key)))
+        touched = sorted(r[0] for r in rows.select(self.bucket_col).distinct().collect() if r[0] is not None)
+        keys = rows.select(self.key).where(F.col(self.key).isNotNull()).distinct()
+        stage_root = f"{self.path}/_staging/{slug(batch_id)}"
+        state_path = f"{stage_root}/state"
+        if _read_state(self.spark, state_path) != "staged":
+            current = self.read_partitioned().where(F.col(self.bucket_col).isin(touched))
+            kept = current.join(keys, self.key, "left_anti")
+            (kept.select(*self.columns, self.bucket_col)
+             .unionByName(rows.where(F.col(self.bucket_col).isNotNull()))
+             .write.mode("overwrite").partitionBy(self.bucket_col).parquet(f"{stage_root}/data"))
+            _write_state(self.spark, state_path, "staged")
+        # Every touched bucket holds batch rows, so a dynamic overwrite replaces
+        # exactly the touched buckets in one job.
+        staged = self.spark.read.schema(self.full_schema).parquet(f"{stage_root}/data")
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.bucket_col).parquet(self.path))
+        nulls = rows.where(F.col(self.bucket_col).isNull())
+        if nulls.limit(1).count():
+            nulls.write.mode("append").partitionBy(self.bucket_col).parquet(self.path)
+        _write_state(self.spark, state_path, "done")
+
+
+def _read_state(spark: SparkSession, path: str) -> str | None:
+    try:
+        rows = spark.read.schema("state STRING").parquet(path).collect()
+    except AnalysisException:
+        return None
+    return rows[0][0] if rows else None
+
+
+def _write_state(spark: SparkSession, path: str, state: str) -> None:
+    spark.createDataFrame([(state,)], "state STRING").coalesce(1).write.mode("overwrite").parquet(path)
