@@ -204,13 +204,19 @@ def inventory_provenance(inventory_items: DataFrame, po_items: DataFrame, factor
 
 def eligible_exports(enriched: DataFrame, inventory_items: DataFrame, po_items: DataFrame,
                      factory_pos: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
-    """Units whose latest shipment qualifies as an export in the period, with provenance.
+    """Units whose latest shipment qualifies as an export in the period, with provenance."""
+    return eligible_from_facts(serial_facts(enriched), inventory_items, po_items, factory_pos, cfg)
+
+
+def eligible_from_facts(facts: DataFrame, inventory_items: DataFrame, po_items: DataFrame,
+                        factory_pos: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
+    """``eligible_exports`` from per-serial facts (``serial_facts`` or a stream's state).
 
     Provenance is traced only for the candidate serials (a semi join that Spark
     broadcasts when the candidates are few), which is equivalent to tracing every
     received unit and keeping the matches.
     """
-    cand = qualifying_latest(serial_facts(enriched), cfg)
+    cand = qualifying_latest(facts, cfg)
     keys = cand.select("serialnumber_join")
     inv = inventory_items.join(
         keys, inventory_items["serialnumber"].cast("string") == keys["serialnumber_join"], "left_semi")

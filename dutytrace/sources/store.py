@@ -250,13 +250,18 @@ class BucketedTable:
         (df.select(*self.columns).withColumn(self.bucket_col, self.bucket_of(F.col(self.key)))
          .write.mode("overwrite").partitionBy(self.bucket_col).parquet(self.path))
 
-    def upsert(self, batch: DataFrame, batch_id: str) -> None:
-        """Replace the rows of every key in ``batch`` by the batch's rows."""
+    def upsert(self, batch: DataFrame, batch_id: str, keys: DataFrame | None = None) -> None:
+        """Replace the rows of every key in ``batch`` (or in ``keys``) by the batch's rows.
+
+        With ``keys``, a key without batch rows loses its stored rows: a delete.
+        """
         if not self.exists():
             self.overwrite(batch.limit(0))
         rows = batch.select(*self.columns).withColumn(self.bucket_col, self.bucket_of(F.col(self.key)))
-        touched = sorted(r[0] for r in rows.select(self.bucket_col).distinct().collect() if r[0] is not None)
-        keys = rows.select(self.key).where(F.col(self.key).isNotNull()).distinct()
+        if keys is None:
+            keys = rows.select(self.key)
+        keys = keys.select(self.key).where(F.col(self.key).isNotNull()).distinct()
+        touched = sorted(r[0] for r in keys.select(self.bucket_of(F.col(self.key))).distinct().collect())
         stage_root = f"{self.path}/_staging/{slug(batch_id)}"
         state_path = f"{stage_root}/state"
         if _read_state(self.spark, state_path) != "staged":
@@ -266,11 +271,16 @@ class BucketedTable:
              .unionByName(rows.where(F.col(self.bucket_col).isNotNull()))
              .write.mode("overwrite").partitionBy(self.bucket_col).parquet(f"{stage_root}/data"))
             _write_state(self.spark, state_path, "staged")
-        # Every touched bucket holds batch rows, so a dynamic overwrite replaces
-        # exactly the touched buckets in one job.
+        # A dynamic overwrite replaces the buckets present in the staged rows in one
+        # job; a touched bucket left without rows is emptied on its own.
         staged = self.spark.read.schema(self.full_schema).parquet(f"{stage_root}/data")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.bucket_col).parquet(self.path))
+        present = {r[0] for r in staged.select(self.bucket_col).distinct().collect()}
+        for b in touched:
+            if b not in present:
+                staged.limit(0).select(*self.columns).write.mode("overwrite").parquet(
+                    f"{self.path}/{self.bucket_col}={b}")
         nulls = rows.where(F.col(self.bucket_col).isNull())
         if nulls.limit(1).count():
             nulls.write.mode("append").partitionBy(self.bucket_col).parquet(self.path)
