@@ -247,15 +247,18 @@ def blocked_entries(sku_lines: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFra
             .select("entry_number").distinct())
 
 
-def drop_blocked(rows: DataFrame, blocked: DataFrame) -> DataFrame:
+def drop_blocked(rows: DataFrame, blocked: DataFrame, sql_null_rules: bool = True) -> DataFrame:
     """``rows`` whose ``entry_no`` is ``NOT IN`` the blocked entry numbers.
 
     SQL ``NOT IN`` semantics without a forced broadcast: the non-NULL blocked keys
     are removed by an ordinary anti join, which Spark may shuffle; a scalar summary
     of the blocked set applies the NULL rules (a NULL blocked key empties the result;
-    a NULL ``entry_no`` survives only when nothing is blocked).
+    a NULL ``entry_no`` survives only when nothing is blocked). With
+    ``sql_null_rules`` False only the anti join applies: NULLs block nothing.
     """
     keys = blocked.where(F.col("entry_number").isNotNull())
+    if not sql_null_rules:
+        return rows.join(keys, rows["entry_no"] == keys["entry_number"], "left_anti")
     mode = blocked.select(
         F.when(F.count_if(F.col("entry_number").isNull()) > 0, F.lit(0))
         .when(F.count(F.lit(1)) == 0, F.lit(2))
@@ -270,14 +273,16 @@ def eligible_imports(imports_final_df: DataFrame, sku_lines: DataFrame, cfg: Cla
     return drop_blocked(rows, blocked_entries(sku_lines, cfg)).select(*schemas.names(schemas.IMPORTS_FINAL))
 
 
-def eligible_imports_all(imports_final_df: DataFrame, sku_lines: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
+def eligible_imports_all(imports_final_df: DataFrame, sku_lines: DataFrame, cfg: ClaimConfig = DEFAULT,
+                         sql_null_rules: bool = True) -> DataFrame:
     """Union of ``eligible_imports`` over every period: all dated lines, unblocked.
 
     Blocking does not depend on the period, so the union over quarters is a single
     pass instead of one job per quarter.
     """
     rows = imports_final_df.where(F.col("entry_date").isNotNull())
-    return drop_blocked(rows, blocked_entries(sku_lines, cfg)).select(*schemas.names(schemas.IMPORTS_FINAL))
+    return drop_blocked(rows, blocked_entries(sku_lines, cfg), sql_null_rules).select(
+        *schemas.names(schemas.IMPORTS_FINAL))
 
 
 def import_report(history: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
