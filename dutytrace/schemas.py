@@ -6,11 +6,20 @@ stage returns its columns in the order given here.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType)
+
+_TYPES = {"STRING": StringType, "DOUBLE": DoubleType, "INT": IntegerType, "BIGINT": LongType,
+          "DATE": DateType, "TIMESTAMP_NTZ": TimestampNTZType}
 
 
 def ddl(text: str) -> StructType:
-    return StructType.fromDDL(" ".join(text.split()))
+    """Schema from ``name TYPE, ...`` with the flat types used here (no session needed)."""
+    fields = []
+    for part in " ".join(text.split()).split(","):
+        name, type_name = part.strip().rsplit(" ", 1)
+        fields.append(StructField(name.strip("`"), _TYPES[type_name.upper()](), True))
+    return StructType(fields)
 
 
 SKU_LINES = ddl("""
