@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..config import ClaimConfig, DEFAULT
 from ..functions import keys as K
-from ..functions.ordering import first_row, full_order
+from ..functions.ordering import first_row
 from .common import broadcast_if_small, in_period
 
 # Lookup tables that stay small whatever the volume of shipments.
@@ -25,10 +25,11 @@ SMALL_LOOKUP_ROWS = 100_000
 
 ENRICHED = schemas.names(schemas.ENRICHED_SHIPMENTS)
 ENRICHED_TYPES = {f.name: f.dataType for f in schemas.ENRICHED_SHIPMENTS.fields}
-# Newest first; equal times by the higher shipment id, then the other columns.
-LATEST_ORDER = full_order([("rdate", True), ("shipmentid", True)], ENRICHED)
-# Oldest first; equal times by the lower shipment id, then the other columns.
-EARLIEST_ORDER = full_order([("rdate", False), ("shipmentid", False)], ENRICHED)
+# Newest first; equal times by the higher shipment id. ``first_row`` breaks any
+# remaining tie by the whole row, column by column ascending with NULLs first.
+LATEST_ORDER = [("rdate", True), ("shipmentid", True)]
+# Oldest first; equal times by the lower shipment id, then the whole row.
+EARLIEST_ORDER = [("rdate", False), ("shipmentid", False)]
 
 
 def enrich_shipments(shipment_lines: DataFrame, shipments: DataFrame, sales_orders: DataFrame,
@@ -89,7 +90,7 @@ def serial_facts(enriched: DataFrame, summary: bool = False, first_foreign: bool
     """
     aggs = [
         first_row(LATEST_ORDER, ENRICHED, ENRICHED_TYPES).alias("_latest"),
-        first_row(EARLIEST_ORDER, ["us"], ENRICHED_TYPES).alias("_first"),
+        first_row(EARLIEST_ORDER, ENRICHED, ENRICHED_TYPES).alias("_first"),
         F.min(F.when(_foreign(), F.col("rdate"))).alias("firstintlshipmentdate"),
     ]
     if summary:
@@ -102,7 +103,7 @@ def serial_facts(enriched: DataFrame, summary: bool = False, first_foreign: bool
             F.count_if(F.col("sstatus") == "returned").alias("returned_shipments"),
         ]
     if first_foreign:
-        aggs.append(first_row(EARLIEST_ORDER, ["customercountrycode"], ENRICHED_TYPES, where=_foreign())
+        aggs.append(first_row(EARLIEST_ORDER, ENRICHED, ENRICHED_TYPES, where=_foreign())
                     .alias("_first_foreign"))
     facts = enriched.groupBy("serialnumber_join").agg(*aggs)
     rest = [c for c in facts.columns if c not in ("serialnumber_join", "_latest", "_first", "_first_foreign")]
@@ -122,10 +123,9 @@ def serial_history(enriched: DataFrame) -> DataFrame:
     sorts twice.
     """
     by_serial = Window.partitionBy("serialnumber_join")
-    newest = by_serial.orderBy(*[F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_last()
-                                 for c, d in LATEST_ORDER])
-    oldest = by_serial.orderBy(*[F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_last()
-                                 for c, d in EARLIEST_ORDER]).rowsBetween(
+    ties = [F.col(c).asc_nulls_first() for c in ENRICHED]
+    newest = by_serial.orderBy(F.col("rdate").desc(), F.col("shipmentid").desc(), *ties)
+    oldest = by_serial.orderBy(F.col("rdate").asc(), F.col("shipmentid").asc(), *ties).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     return enriched.select(
         *ENRICHED,
