@@ -24,20 +24,19 @@ log = logging.getLogger(__name__)
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir``. Only a local session without one gets a
-    private temporary folder; on a cluster a missing setting is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    Read from ``spark.checkpoint.dir``, else from the checkpoint folder set on the
+    SparkContext. Only a local session without either gets a private temporary
+    folder; on a cluster a missing setting is an error, because a machine-local
+    folder would not survive the loss of an executor.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if d:
         return d.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for stage tables")
     d = tempfile.mkdtemp(prefix="dutytrace-")
-    spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
-    return d
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def slug(text: str) -> str:

@@ -14,7 +14,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dutytrace-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dutytrace-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
