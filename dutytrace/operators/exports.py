@@ -5,19 +5,20 @@ destination in the period, and it either first shipped abroad or first went abro
 within ``max_days_to_first_export`` days of its receipt. The latest-shipment and
 first-shipment facts are computed with aggregates (``first_row``) instead of
 windows, so Spark combines them map-side and a serial with a huge history never
-lands whole in one task. Only ``serial_history``, whose output ranks every row,
-uses a window.
+lands whole in one task. ``serial_history``, whose output ranks every row, numbers
+rows over a range-partitioned sort for the same reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..config import ClaimConfig, DEFAULT
 from ..functions import keys as K
 from ..functions.ordering import first_row
+from ..functions.ranking import row_number_within
 from .common import broadcast_if_small, in_period
 
 # Lookup tables that stay small whatever the volume of shipments.
@@ -119,20 +120,19 @@ def serial_facts(enriched: DataFrame, summary: bool = False, first_foreign: bool
 def serial_history(enriched: DataFrame) -> DataFrame:
     """Every enriched row with ``rn`` (1 = latest) and the serial's first-shipment facts.
 
-    The three windows share one partitioning by serial, so Spark shuffles once and
-    sorts twice.
+    ``rn`` is a row number within the serial, newest first, computed over a
+    range-partitioned sort (``functions.ranking.row_number_within``) rather than a
+    window partitioned by serial, so a serial holding a large share of all lines is
+    spread over many tasks. The first-shipment facts are map-side combined
+    aggregates (``serial_facts``) and ride along with the per-task pieces.
     """
-    by_serial = Window.partitionBy("serialnumber_join")
-    ties = [F.col(c).asc_nulls_first() for c in ENRICHED]
-    newest = by_serial.orderBy(F.col("rdate").desc(), F.col("shipmentid").desc(), *ties)
-    oldest = by_serial.orderBy(F.col("rdate").asc(), F.col("shipmentid").asc(), *ties).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    return enriched.select(
-        *ENRICHED,
-        F.row_number().over(newest).cast("int").alias("rn"),
-        F.first("us", ignorenulls=False).over(oldest).alias("firstshipmentcountry_us"),
-        F.min(F.when(_foreign(), F.col("rdate"))).over(by_serial).alias("firstintlshipmentdate"),
-    )
+    newest = [F.col("rdate").desc(), F.col("shipmentid").desc(),
+              *[F.col(c).asc_nulls_first() for c in ENRICHED]]
+    facts = serial_facts(enriched).select("serialnumber_join", "firstshipmentcountry_us",
+                                          "firstintlshipmentdate")
+    ranked = row_number_within(enriched.select(*ENRICHED), ["serialnumber_join"], newest, "rn",
+                               key_facts=facts)
+    return ranked.select(*ENRICHED, "rn", "firstshipmentcountry_us", "firstintlshipmentdate")
 
 
 def latest_shipments(facts: DataFrame) -> DataFrame:

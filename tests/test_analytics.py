@@ -3,9 +3,10 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dutytrace.functions.ranking import dense_rank
+from dutytrace.functions.ranking import dense_rank, row_number_within
 from dutytrace.operators import allocation, matching, reports as rep
 from dutytrace.plans import analytics, reports, stages
 
@@ -105,3 +106,19 @@ def test_dense_rank_matches_pandas(spark):
     distinct = sorted({v for _, v in rows if v is not None}, reverse=True)
     expected = {p: (distinct.index(v) + 1 if v is not None else len(distinct) + 1) for p, v in rows}
     assert got == expected
+
+
+def test_row_number_within_spreads_a_hot_key(spark):
+    rnd = random.Random(11)
+    rows = [("hot", rnd.randint(0, 50), rnd.choice([None, "x", "y"])) for _ in range(3000)]
+    rows += [(rnd.choice(["a", "b", None]), rnd.randint(0, 5), rnd.choice([None, "x"])) for _ in range(300)]
+    rows += rows[:40]
+    df = spark.createDataFrame(rows, "k string, t int, v string").repartition(7)
+    order = [F.col("t").desc(), F.col("v").asc_nulls_first()]
+    facts = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    got = row_number_within(df, ["k"], order, "rn", key_facts=facts)
+    w = Window.partitionBy("k").orderBy(*order)
+    expected = df.select("k", "t", "v", F.row_number().over(w).alias("rn"),
+                         F.count(F.lit(1)).over(Window.partitionBy("k")).alias("n"))
+    assert sorted(got.select("k", "t", "v", "rn", "n").collect(), key=str) == \
+        sorted(expected.collect(), key=str)
