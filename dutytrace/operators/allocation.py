@@ -5,8 +5,8 @@ master PO and style without using quantities up. This operator allocates instead
 within each (master PO, style), exported units take the earliest import lot that
 still holds unclaimed units and was imported before the export date.
 
-The greedy allocation has a closed form, so it runs as windows over one sort per
-key instead of a loop. Number the key's exports j = 1..n in export order and let
+The greedy allocation has a closed form, so it runs as running aggregates over a
+sort instead of a loop. Number the key's exports j = 1..n in export order and let
 A(t) be the units of lots imported strictly before t. Then the units used after
 export j are M_j = min(M_{j-1} + 1, A(t_j)) = j + min(0, min_{i<=j} (A(t_i) - i)),
 export j is served when M_j > M_{j-1}, and it takes unit number M_{j-1} (from 0)
@@ -15,10 +15,14 @@ in lot order: the lot whose unit range [start, end) holds that number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import keys as K
+from ..functions.ranking import row_number_within
+from ..functions.scans import Running, running_within
 
 KEY = ["masterfponum", "alliancestylecode"]
 
@@ -50,12 +54,15 @@ def fifo_import_drawdown(lots: DataFrame, units: DataFrame) -> DataFrame:
 
     Columns: master PO, style, serial, invoice, export date, ``served``, and the
     lot's entry, shipment (``flex_id``), import date and the unit number taken.
+    Every running value is a ``running_within`` scan, so a (master PO, style) with
+    a large share of all exports is spread over many tasks.
     """
-    by_key = Window.partitionBy(*KEY)
-    lot_order = ["import_date", "entry_no", "flex_id"]
-    lots_pos = lots.withColumn(
-        "lot_end", F.sum("units").over(by_key.orderBy(*lot_order).rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("lot_start", F.col("lot_end") - F.col("units"))
+    def asc(*cols):
+        return [F.col(c).asc_nulls_first() for c in cols]
+
+    lots_pos = running_within(lots, KEY, asc("import_date", "entry_no", "flex_id", "units"),
+                              [Running("lot_end", "sum", F.col("units"))]
+                              ).withColumn("lot_start", F.col("lot_end") - F.col("units"))
 
     # Units available strictly before each export: exports sort ahead of lots of the same day.
     events = (units.select(*KEY, F.col("exportdate").alias("day"), F.lit(0).alias("kind"),
@@ -63,17 +70,18 @@ def fifo_import_drawdown(lots: DataFrame, units: DataFrame) -> DataFrame:
               .unionByName(lots.select(*KEY, F.col("import_date").alias("day"), F.lit(1).alias("kind"),
                                        "units", F.lit(None).cast("string").alias("serialnumber"),
                                        F.lit(None).cast("string").alias("invoice"))))
-    running = by_key.orderBy("day", "kind", "serialnumber", "invoice").rowsBetween(Window.unboundedPreceding, 0)
-    avail = (events.withColumn("available", F.sum("units").over(running))
+    avail = (running_within(events, KEY, asc("day", "kind", "serialnumber", "invoice", "units"),
+                            [Running("available", "sum", F.col("units"))])
              .where(F.col("kind") == 0)
              .select(*KEY, F.col("day").alias("exportdate"), "serialnumber", "invoice", "available"))
 
-    in_order = by_key.orderBy("exportdate", "serialnumber", "invoice")
-    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    used = (avail.withColumn("j", F.row_number().over(in_order))
-            .withColumn("slack", F.min(F.col("available") - F.col("j")).over(upto))
+    in_order = asc("exportdate", "serialnumber", "invoice")
+    numbered = row_number_within(avail, KEY, in_order, "j")
+    gap = F.col("available") - F.col("j")
+    used = (running_within(numbered, KEY, in_order,
+                           [Running("slack", "min", gap), Running("slack_before", "min", gap, exclusive=True)])
             .withColumn("used", F.col("j") + F.least(F.lit(0.0), F.col("slack")))
-            .withColumn("used_before", F.coalesce(F.lag("used").over(in_order), F.lit(0.0)))
+            .withColumn("used_before", F.col("j") - 1 + F.least(F.lit(0.0), F.col("slack_before")))
             .withColumn("served", F.col("used") > F.col("used_before")))
 
     # The lot holding unit number `used_before`: the last lot starting at or before it.
@@ -81,16 +89,18 @@ def fifo_import_drawdown(lots: DataFrame, units: DataFrame) -> DataFrame:
                                          F.col("used_before").alias("pos"), F.lit(1).alias("kind"))
     lot_marks = lots_pos.select(*KEY, F.col("lot_start").alias("pos"), F.lit(0).alias("kind"),
                                 F.struct("entry_no", "flex_id", "import_date").alias("lot"))
-    scan = by_key.orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (served.withColumn("lot", F.lit(None).cast(lot_marks.schema["lot"].dataType))
-              .unionByName(lot_marks.withColumn("serialnumber", F.lit(None).cast("string"))
-                           .withColumn("invoice", F.lit(None).cast("string")))
-              .withColumn("lot", F.last("lot", ignorenulls=True).over(scan))
+    marks = (served.withColumn("lot", F.lit(None).cast(lot_marks.schema["lot"].dataType))
+             .unionByName(lot_marks.withColumn("serialnumber", F.lit(None).cast("string"))
+                          .withColumn("invoice", F.lit(None).cast("string"))))
+    placed = (running_within(marks, KEY, asc("pos", "kind", "serialnumber", "invoice"),
+                             [Running("lot_found", "last", F.col("lot"))])
               .where(F.col("kind") == 1)
-              .select(*KEY, "serialnumber", "invoice", "pos", "lot"))
-
-    out = used.join(placed, KEY + ["serialnumber", "invoice"], "left")
-    return out.select(*KEY, "serialnumber", "invoice", "exportdate", "served",
-                      F.col("lot.entry_no").alias("entry_no"), F.col("lot.flex_id").alias("flex_id"),
-                      F.col("lot.import_date").alias("import_date"),
-                      F.col("pos").cast("long").alias("unit_number"))
+              .select(*KEY, "serialnumber", "invoice", "pos", F.col("lot_found").alias("lot")))
+
+    ids = KEY + ["serialnumber", "invoice"]
+    cond = reduce(lambda a, b: a & b, [F.col(f"u.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ids])
+    out = used.alias("u").join(placed.alias("p"), cond, "left")
+    return out.select(*[F.col(f"u.{c}") for c in ids], "u.exportdate", "u.served",
+                      F.col("p.lot.entry_no").alias("entry_no"), F.col("p.lot.flex_id").alias("flex_id"),
+                      F.col("p.lot.import_date").alias("import_date"),
+                      F.col("p.pos").cast("long").alias("unit_number"))

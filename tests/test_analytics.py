@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dutytrace.functions.ranking import dense_rank, row_number_within
+from dutytrace.functions.scans import Running, running_within
 from dutytrace.operators import allocation, matching, reports as rep
 from dutytrace.plans import analytics, reports, stages
 
@@ -122,3 +123,20 @@ def test_row_number_within_spreads_a_hot_key(spark):
                          F.count(F.lit(1)).over(Window.partitionBy("k")).alias("n"))
     assert sorted(got.select("k", "t", "v", "rn", "n").collect(), key=str) == \
         sorted(expected.collect(), key=str)
+
+
+def test_running_within_matches_windows_on_a_hot_key(spark):
+    rnd = random.Random(5)
+    rows = [("hot", i, rnd.choice([None, 1.0, 2.5, -3.0])) for i in range(2500)]
+    rows += [(rnd.choice(["a", None]), 3000 + i, rnd.choice([None, 4.0])) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, t int, x double").repartition(6)
+    order = [F.col("t").asc()]
+    got = running_within(df, ["k"], order, [
+        Running("s", "sum", F.col("x")), Running("m", "min", F.col("x")),
+        Running("l", "last", F.col("x"), exclusive=True)])
+    upto = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.select("k", "t", "x", F.sum("x").over(upto).alias("s"), F.min("x").over(upto).alias("m"),
+                         F.last("x", ignorenulls=True).over(before).alias("l"))
+    assert sorted(got.select("k", "t", "x", "s", "m", "l").collect(), key=str) == \
+        sorted(expected.collect(), key=str)
