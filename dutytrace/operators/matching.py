@@ -5,9 +5,12 @@ typing differences (a dropped hyphen, a colour spelt differently), so each misse
 style is compared with the styles of received factory POs under the same master
 PO by the Jaccard similarity of their character trigrams.
 
-Candidates meet through shared (master PO, trigram) keys: an equi-join that only
-pairs styles with at least one trigram in common, and counts the shared trigrams
-exactly. Styles sharing no trigram have similarity 0 and are never paired.
+Candidates meet through shared (master PO, trigram) keys, but only through the
+trigrams of each code's prefix filter: the codes' trigrams are ordered rarest first
+within the master PO, and two codes whose similarity reaches the threshold must share
+a trigram of both prefixes. Common trigrams therefore pair nothing by themselves, and
+a master PO with many styles does not pair all of them. Every candidate pair is then
+scored exactly.
 """
 
 from __future__ import annotations
@@ -28,29 +31,57 @@ def trigrams(col: str) -> F.Column:
 
 
 def fuzzy_style_match(sku_map_df: DataFrame, po_map: DataFrame, min_similarity: float = 0.5) -> DataFrame:
-    """Best PO style for each SKU style under the same master PO that found none.
+    """Most similar PO style, under the same master PO, for each SKU style that found none.
 
     Columns: master PO, SKU style, best PO style, its product code, the similarity,
-    and ``accepted`` when the similarity reaches ``min_similarity``.
+    and ``accepted``. Only PO styles whose similarity reaches ``min_similarity`` are
+    candidates; a style with none keeps its row with the match columns NULL and
+    ``accepted`` false. Ties go to the lower PO style, then the lower product code.
     """
     missed = (sku_map_df.where(F.col("productcode").isNull() & F.col("po_numbers").isNotNull()
                                & F.col("alliancestylecode").isNotNull() & (F.col("alliancestylecode") != ""))
               .select(F.col("po_numbers").alias("masterfponum"), F.col("alliancestylecode").alias("sku_style"))
               .distinct())
     targets = (po_map.where(F.col("masterfponum").isNotNull() & F.col("alliancestylecode").isNotNull())
-               .select("masterfponum", F.col("alliancestylecode").alias("po_style"), "productcode"))
-    a = missed.select("masterfponum", "sku_style", F.size(trigrams("sku_style")).alias("na"),
-                      F.explode(trigrams("sku_style")).alias("g"))
-    b = targets.select("masterfponum", "po_style", "productcode", F.size(trigrams("po_style")).alias("nb"),
-                       F.explode(trigrams("po_style")).alias("g"))
-    shared = (a.join(b, ["masterfponum", "g"])
-              .groupBy("masterfponum", "sku_style", "po_style", "productcode", "na", "nb")
-              .agg(F.count(F.lit(1)).alias("common")))
-    scored = shared.withColumn("similarity", F.col("common") / (F.col("na") + F.col("nb") - F.col("common")))
+               .select("masterfponum", F.col("alliancestylecode").alias("po_style"), "productcode")
+               .distinct())
+    a = missed.select("masterfponum", "sku_style", trigrams("sku_style").alias("ga"))
+    b = targets.select("masterfponum", "po_style", "productcode", trigrams("po_style").alias("gb"))
+
+    # Trigram frequency within each master PO orders the trigrams, rarest first.
+    grams = (a.select("masterfponum", F.explode("ga").alias("g"))
+             .unionByName(b.select("masterfponum", F.explode("gb").alias("g"))))
+    freq = grams.groupBy("masterfponum", "g").agg(F.count(F.lit(1)).alias("f"))
+    a_keys = _prefix(a, ["masterfponum", "sku_style"], "ga", freq, min_similarity)
+    b_keys = _prefix(b, ["masterfponum", "po_style", "productcode"], "gb", freq, min_similarity)
+
+    pairs = (a_keys.join(b_keys, ["masterfponum", "g"])
+             .select("masterfponum", "sku_style", "po_style", "productcode").distinct())
+    common = F.size(F.array_intersect("ga", "gb"))
+    scored = (pairs.join(a, ["masterfponum", "sku_style"]).join(b, ["masterfponum", "po_style", "productcode"])
+              .select("masterfponum", "sku_style", "po_style", "productcode",
+                      (common / F.size(F.array_union("ga", "gb"))).alias("similarity"))
+              .where(F.col("similarity") >= F.lit(min_similarity)))
     types = {f.name: f.dataType for f in scored.schema.fields}
     best = scored.groupBy("masterfponum", "sku_style").agg(
         first_row([("similarity", True), ("po_style", False), ("productcode", False)],
                   ["po_style", "productcode", "similarity"], types).alias("b"))
-    return best.select("masterfponum", "sku_style", "b.row.po_style", "b.row.productcode",
-                       F.round("b.row.similarity", 6).alias("similarity"),
-                       (F.col("b.row.similarity") >= min_similarity).alias("accepted"))
+    return missed.join(best, ["masterfponum", "sku_style"], "left").select(
+        "masterfponum", "sku_style", F.col("b.row.po_style").alias("po_style"),
+        F.col("b.row.productcode").alias("productcode"),
+        F.round("b.row.similarity", 6).alias("similarity"), F.col("b").isNotNull().alias("accepted"))
+
+
+def _prefix(df: DataFrame, ids: list[str], grams: str, freq: DataFrame, t: float) -> DataFrame:
+    """The (id, trigram) rows of each code's prefix under the rarest-first order.
+
+    A code of n trigrams keeps its first n - ceil(t * n) + 1: two codes with Jaccard
+    similarity of at least t share a trigram of both prefixes. The trigram list of a
+    code is as short as the code, so sorting it per code is cheap.
+    """
+    rows = df.select(*ids, F.explode(grams).alias("g")).join(freq, ["masterfponum", "g"])
+    ordered = rows.groupBy(*ids).agg(F.array_sort(F.collect_list(F.struct("f", "g"))).alias("_o"))
+    n = F.size("_o")
+    keep = n - F.ceil(F.lit(t) * n - F.lit(1e-9)) + 1
+    return ordered.select(*ids, F.explode(F.slice("_o", 1, F.greatest(keep, F.lit(1)).cast("int"))).alias("_k")) \
+        .select(*ids, F.col("_k.g").alias("g"))

@@ -65,20 +65,45 @@ def jaccard(a, b):
     return len(x & y) / len(x | y)
 
 
-def test_fuzzy_match_picks_the_most_similar_style(spark):
+def best_by_hand(sku_styles, po_rows, t):
+    """Reference match: the most similar PO style of the same master PO reaching ``t``."""
+    out = {}
+    for m, s in sku_styles:
+        cands = [(jaccard(s, c), c, p) for mm, c, p in po_rows if mm == m and jaccard(s, c) >= t]
+        top = min(cands, key=lambda x: (-x[0], x[1], x[2])) if cands else None
+        out[(m, s)] = None if top is None else (top[1], round(top[0], 6))
+    return out
+
+
+@pytest.mark.parametrize("t", [0.5, 0.3])
+def test_fuzzy_match_picks_the_most_similar_style(spark, t):
     sku = spark.createDataFrame([("M1", "AB12-F21SKYBLUE", None), ("M1", "CD34BLACK", None),
                                  ("M2", "ZZZ", None), ("M1", "DONE", "P0")],
                                 "po_numbers string, alliancestylecode string, productcode string")
     po = spark.createDataFrame([("M1", "AB12-F21SKY BLUE", "P1"), ("M1", "CD34-S22BLACK", "P2"),
                                 ("M1", "QQ", "P3"), ("M2", "YYY", "P4")],
                                "masterfponum string, alliancestylecode string, productcode string")
-    got = {(r.masterfponum, r.sku_style): (r.po_style, r.similarity)
-           for r in matching.fuzzy_style_match(sku, po).collect()}
-    assert set(got) == {("M1", "AB12-F21SKYBLUE"), ("M1", "CD34BLACK")}
-    for (m, s), (best, sim) in got.items():
-        cands = [r[1] for r in po.collect() if r[0] == m]
-        top = max(cands, key=lambda c: (jaccard(s, c), [-ord(ch) for ch in c]))
-        assert best == top and sim == pytest.approx(jaccard(s, top), abs=1e-6)
+    got = {(r.masterfponum, r.sku_style): (None if r.po_style is None else (r.po_style, r.similarity))
+           for r in matching.fuzzy_style_match(sku, po, min_similarity=t).collect()}
+    expected = best_by_hand([("M1", "AB12-F21SKYBLUE"), ("M1", "CD34BLACK"), ("M2", "ZZZ")],
+                            [tuple(r) for r in po.collect()], t)
+    assert got == expected
+    assert expected[("M1", "AB12-F21SKYBLUE")] is not None and expected[("M2", "ZZZ")] is None
+
+
+def test_fuzzy_match_in_a_large_group_matches_brute_force(spark):
+    rnd = random.Random(9)
+    colours = ["BLACK", "BLUE", "RED", "SKYBLUE", "WHITE"]
+    po_rows = [("M", f"A{rnd.randint(10, 60)}-F2{rnd.randint(0, 9)}{rnd.choice(colours)}", f"P{i}")
+               for i in range(150)]
+    sku_styles = sorted({("M", f"A{rnd.randint(10, 60)}F2{rnd.randint(0, 9)}{rnd.choice(colours)}")
+                         for _ in range(60)})
+    sku = spark.createDataFrame([(m, s, None) for m, s in sku_styles],
+                                "po_numbers string, alliancestylecode string, productcode string")
+    po = spark.createDataFrame(po_rows, "masterfponum string, alliancestylecode string, productcode string")
+    got = {(r.masterfponum, r.sku_style): (None if r.po_style is None else (r.po_style, r.similarity))
+           for r in matching.fuzzy_style_match(sku, po, min_similarity=0.6).collect()}
+    assert got == best_by_hand(sku_styles, po_rows, 0.6)
 
 
 def test_hs_code_suggestion_quality(spark, data_root):
