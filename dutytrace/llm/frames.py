@@ -32,6 +32,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def pieces(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``most`` bytes, so that a worker's memory doesn't depend on how long texts are."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most // max(batch.nbytes, 1))
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+
+
 def map_columns(df: DataFrame, inputs: list[str], keep: list[str], added: list[StructField],
                 task: Callable[[], Callable[..., list]]) -> DataFrame:
     """``keep`` columns of ``df`` plus columns computed from ``inputs`` in Arrow batches.
@@ -44,7 +52,7 @@ def map_columns(df: DataFrame, inputs: list[str], keep: list[str], added: list[S
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = task()
-        for batch in batches:
+        for batch in pieces(batches):
             got = work(*[batch.column(columns.index(c)) for c in inputs])
             made = [batch.column(columns.index(c)) for c in keep] + [
                 x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x, arrow_type(f)) for x, f in zip(got, added)]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
-from .frames import map_columns
+from .frames import map_columns, pieces
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
@@ -101,7 +101,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Language
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in pieces(batches):
             grams, first, end = _trigrams(batch.column(0))
             names = batch.column(1).dictionary_encode()
             which = np.repeat(np.array(names.indices), end - first)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .frames import stored
+from .frames import pieces, stored
 
 ORDER_BITS = 20
 FRAGMENTS = 16
@@ -112,7 +112,7 @@ def _frequencies(docs: DataFrame, how: Similarity) -> np.ndarray:
     """
     def count(batches):
         total = np.zeros(1 << ORDER_BITS, np.int64)
-        for batch in batches:
+        for batch in pieces(batches):
             sets = [_bucket(x) for x in shingle_sets(batch.column(0), how.words)]
             total += np.bincount(np.concatenate([np.empty(0, np.int64), *sets]), minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()], pa.binary())], names=["counts"])
@@ -127,7 +127,7 @@ def _described(docs: DataFrame, how: Similarity) -> DataFrame:
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, how))
 
     def describe(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             n, whole, first, prefix = [], [], [], []
             for grams in shingle_sets(batch.column(1), how.words):
                 often = frequency.value[_bucket(grams)]
@@ -149,7 +149,7 @@ def _described(docs: DataFrame, how: Similarity) -> DataFrame:
 def _segments(docs: DataFrame, wanted: DataFrame, how: Similarity) -> DataFrame:
     """The n-grams of the ``wanted`` documents by fragment of the global order."""
     def cut(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             whole, part, grams = [], [], []
             for key, found in zip(batch.column(1).to_pylist(), shingle_sets(batch.column(0), how.words)):
                 borders = np.searchsorted(found >> np.uint64(60), np.arange(FRAGMENTS + 1))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import stored
+from .frames import pieces, stored
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z][^>]*(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -164,7 +164,7 @@ def main_text(df: DataFrame, id: str = "page_id", url: str = "url", html: str =
     pages = df.select(F.col(id).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
 
     def count(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             rows = [(h, p, *t) for h, p, x in zip(*[batch.column(i).to_pylist() for i in range(3)]) for t in _tokens(x)]
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
@@ -188,7 +188,7 @@ def main_text(df: DataFrame, id: str = "page_id", url: str = "url", html: str =
     templates = stored(frequent.groupBy("host").applyInPandas(template, "host string, slot string, texts array<string>"), "templates")
 
     def extract(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             slots, texts = batch.column(3).to_pylist(), batch.column(4).to_pylist()
             found = [article(x, slot or "", set(own or ())) for x, slot, own in zip(batch.column(2).to_pylist(), slots, texts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], names=["id", "url", "text"])
