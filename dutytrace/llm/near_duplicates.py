@@ -29,6 +29,7 @@ from .frames import pieces, stored
 
 ORDER_BITS = 20
 FRAGMENTS = 16
+MARK_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -146,6 +147,31 @@ def _described(docs: DataFrame, how: Similarity) -> DataFrame:
     return stored(docs.mapInArrow(describe, "id long, n long, whole long, first long, prefix array<long>"), "shingles")
 
 
+def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Documents with an id in ``wanted``, and perhaps some others, found without moving a text.
+
+    Ids are marked in a bitmap of 2**MARK_BITS places, 1 MB whatever the corpus. With very
+    many wanted ids it lets more texts through, never fewer.
+    """
+    place = F.pmod(F.col("id"), F.lit(1 << MARK_BITS))
+    parts = (wanted.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    size = 1 << 15  # bits of one part; the first part holds only place 0
+    marks = np.zeros((1 << MARK_BITS) + 2 * size, bool)
+    for part, bits in parts:
+        marks[part * size:(part + 1) * size] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+    # Part p holds places (p - 1) * size + 1 to p * size.
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
+    def choose(batches):
+        marks = np.unpackbits(shared.value)
+        for batch in batches:
+            at = np.mod(batch.column(0).to_numpy(), 1 << MARK_BITS)
+            yield batch.filter(pa.array(marks[np.where(at > 0, at + size - 1, 0)].astype(bool)))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def _segments(docs: DataFrame, wanted: DataFrame, how: Similarity) -> DataFrame:
     """The n-grams of the ``wanted`` documents by fragment of the global order."""
     def cut(batches):
@@ -164,7 +190,7 @@ def _segments(docs: DataFrame, wanted: DataFrame, how: Similarity) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *grams])))],
                 names=["whole", "fragment", "grams"])
 
-    return stored(docs.join(wanted, "id").select("text", "whole").mapInArrow(cut, "whole long, fragment int, grams array<long>"), "segments")
+    return stored(_only(docs, wanted).join(wanted, "id").select("text", "whole").mapInArrow(cut, "whole long, fragment int, grams array<long>"), "segments")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
@@ -188,10 +214,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", how
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     sets = _described(docs, how)
-    heads = sets.where("n > 0").select("whole", "n", "first", F.posexplode("prefix").alias("at", "gram"))
+    heads = sets.select("whole", F.posexplode("prefix").alias("at", "gram"))
     # An n-gram that only one set has among its first can't link anything.
     met = heads.groupBy("gram").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high").select("gram")
     heads = stored(heads.join(met, "gram").distinct(), "heads")
+    sizes = sets.groupBy("whole").agg(F.first("n").alias("n"), F.first("first").alias("first"))
+    heads = stored(heads.join(sizes, "whole"), "heads")
 
     def possible(a: str, b: str) -> Column:
         na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
