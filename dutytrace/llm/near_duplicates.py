@@ -214,12 +214,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", how
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     sets = _described(docs, how)
-    heads = sets.select("whole", F.posexplode("prefix").alias("at", "gram"))
-    # An n-gram that only one set has among its first can't link anything.
-    met = heads.groupBy("gram").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high").select("gram")
-    heads = stored(heads.join(met, "gram").distinct(), "heads")
-    sizes = sets.groupBy("whole").agg(F.first("n").alias("n"), F.first("first").alias("first"))
-    heads = stored(heads.join(sizes, "whole"), "heads")
+    heads = sets.select("whole", "n", F.posexplode("prefix").alias("at", "gram"))
+    # An n-gram can't link anything if only one set has it among its first, or just two that can't be similar.
+    met = heads.groupBy("gram").agg(F.count("*").alias("rows"), F.min("whole").alias("low"), F.max("whole").alias("high"), F.min("n").alias("least"),
+                                    F.sum("n").alias("total"), F.min(F.col("n") - F.col("at")).alias("left"))
+    enough = F.least("least", "left") >= how.required(F.col("total"))
+    met = met.where((F.col("low") < F.col("high")) & ((F.col("rows") > 2) | enough)).select("gram")
+    rarity = sets.groupBy("whole").agg(F.first("first").alias("first"))
+    heads = stored(heads.join(met, "gram").distinct().join(rarity, "whole"), "heads")
 
     def possible(a: str, b: str) -> Column:
         na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
