@@ -44,7 +44,7 @@ def codewords(n: int, seed: int = 7) -> np.ndarray:
     """``n`` rows of +1 and -1: every split of up to 5 languages, else random splits chosen for distance."""
     if n <= 5:
         splits = np.arange(1, 2 ** max(n - 1, 0))
-        return np.where((splits >> np.arange(n)[:, None]) & 1, 1, -1).reshape(n, -1)
+        return np.where((splits >> np.arange(n)[:, None]) & 1, 1, -1).reshape(n, len(splits))
     rng, bits = np.random.default_rng(seed), int(np.ceil(10 * np.log2(n)))
     drawn = [rng.choice([-1, 1], (n, bits)) for _ in range(50)]
     return max(drawn, key=lambda m: -np.max(m @ m.T - 2 * bits * np.eye(n)))
@@ -116,7 +116,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Language
         for name, n in totals.items():
             used = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(used)), pa.array(used.astype(np.int32)), pa.array(n[used])], names=["lang", "bucket", "n"])
+                [pa.array([name] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(n[used])], names=["lang", "bucket", "n"])
 
     rows = (source.mapInArrow(count, "lang string, bucket int, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())

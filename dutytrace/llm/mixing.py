@@ -3,7 +3,7 @@
 Every source gets a word budget from its weight, at most ``most`` times its own size.
 A budget is first spent on whole passes over the source. For the rest, documents are
 counted by exact length, each length gives its proportional share, and a bounded
-knapsack over the lengths fills what is left to the word where that is possible. Which
+knapsack over the lengths fills what is left, to the word where that is possible. Which
 documents of a length are taken is decided by a seeded hash, so reruns agree.
 """
 
@@ -41,27 +41,40 @@ def targets(sizes: Sequence[float], weights: Sequence[float], total: float, most
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that the words come as near below ``budget`` as found."""
-    total = int(lengths @ counts)
-    if budget >= total:
+    """How many documents of each length to take so that their words come as near to ``budget`` as found.
+
+    From the longest down, each length gives its share of what is left, so shorter ones
+    make up for rounding. A few short documents are then put back, and a bounded knapsack
+    fills the rest from all that isn't taken.
+    """
+    left, total = int(budget), int(lengths @ counts)
+    if left >= total:
         return counts.copy()
-    share = counts * (budget / total)
-    taken = np.minimum(np.floor(share).astype(np.int64), counts)
-    rest = int(budget - lengths @ taken)
-    for k in np.argsort(taken - share, kind="stable"):
-        if taken[k] < counts[k] and rest - lengths[k] >= _LAST_STEP:
-            taken[k] += 1
-            rest -= int(lengths[k])
-    # Bounded knapsack: bit w of `reached` says that w more words can be made up.
-    reached, steps, within = 1, [], (1 << max(rest, 0) + 1) - 1
-    for k in np.flatnonzero((lengths > 0) & (lengths <= rest) & (taken < counts)):
-        spare, lot = min(int(counts[k] - taken[k]), rest // int(lengths[k])), 1
-        while spare > 0 and not reached >> rest & 1:
+    taken = np.zeros(len(counts), np.int64)
+    for k in np.argsort(-lengths, kind="stable"):
+        length, count = int(lengths[k]), int(counts[k])
+        if length:
+            taken[k] = min(count, round(count * max(left, 0) / total))
+            left, total = left - int(taken[k]) * length, total - count * length
+    freed = 0
+    for k in np.flatnonzero((lengths > 0) & (taken > 0)):
+        back = min(int(taken[k]), 8, (_LAST_STEP - freed) // int(lengths[k]))
+        taken[k] -= back
+        freed += back * int(lengths[k])
+    left = max(left + freed, 0)
+    # Bit w of `reached` says that w more words can be made up; up to twice the rest, as a little too much may be nearest.
+    reached, steps, within = 1, [], (1 << 2 * left + 1) - 1
+    for k in np.flatnonzero((lengths > 0) & (lengths <= 2 * left) & (taken < counts)):
+        spare, lot = min(int(counts[k] - taken[k]), 2 * left // int(lengths[k])), 1
+        while spare > 0 and not reached >> left & 1:
             lot = min(lot, spare)
             steps.append((k, lot, reached))
             reached |= reached << lot * int(lengths[k]) & within
             spare, lot = spare - lot, lot * 2
-    words = reached.bit_length() - 1
+    words = (reached & (1 << left + 1) - 1).bit_length() - 1
+    above = reached >> left + 1
+    if above and (over := left + (above & -above).bit_length()) - left < left - words:
+        words = over
     for k, lot, before in reversed(steps):
         if not before >> words & 1:
             taken[k] += lot

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import WHITE, stored
+from .frames import WHITE, WORD, stored
 
 WINDOW = 5
 #: Spread, in transformed units, below which a statistic is never held to be unusual: word length, symbols, repeated lines, repeated words.
@@ -66,7 +66,7 @@ def statistics(df: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(F.size(lines).alias("n_lines"), (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"))
 
     words = F.filter(F.split(body, f"[{WHITE}]+"), lambda w: w != "")
-    lines = F.filter(F.split(body, "\n"), lambda x: F.trim(F.lit(" \t\x0b\x0c\r"), x) != "")
+    lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(WORD))
     found = df.withColumns({"_w": _bind(words, of_words), "_l": _bind(lines, of_lines), "n_symbols": F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long")})
     return found.withColumns({
         **{c: F.col(f"_w.{c}").cast("long") for c in ("n_words", "word_chars", "n_repeat_words")},
