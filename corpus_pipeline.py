@@ -22,7 +22,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates."""
-    copies = stored(near_duplicates.near_duplicates(docs).where("component_id <> doc_id").select("doc_id"), "copies")
+    copies = near_duplicates.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

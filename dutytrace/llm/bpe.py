@@ -31,7 +31,7 @@ from .frames import map_columns
 # str.split() also cuts at these four control characters, which are not white space.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
-_KEPT_WORDS = 150_000
+_KEPT_WORDS = 50_000
 
 
 @lru_cache(1)

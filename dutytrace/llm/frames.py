@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
@@ -20,14 +21,25 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return the written table.
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for the tables an operator needs on its way; it is removed when the operator is done."""
+    folder = f"{shared_dir(spark)}/llm/scratch-{uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` once to ``folder``, by default the shared one, and return the written table.
 
     It cuts the lineage for good (a lost executor rereads files), fixes the rows for
     every later reader, and tells Spark the table's size before it plans a join.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/llm/{label}-{uuid4().hex}"
+    path = f"{folder or f'{shared_dir(spark)}/llm'}/{label}-{uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

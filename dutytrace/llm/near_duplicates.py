@@ -20,12 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .frames import pieces, stored
+from .frames import pieces, scratch, stored
 
 ORDER_BITS = 20
 FRAGMENTS = 16
@@ -123,7 +122,7 @@ def _frequencies(docs: DataFrame, how: Similarity) -> np.ndarray:
     return tables.treeAggregate(np.zeros(1 << ORDER_BITS, np.uint32), add, add)
 
 
-def _described(docs: DataFrame, how: Similarity) -> DataFrame:
+def _described(docs: DataFrame, how: Similarity, folder: str) -> DataFrame:
     """Per document: set size, hash of the whole set, rarity of its first n-gram and the n-grams that a similar set must meet."""
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, how))
 
@@ -144,11 +143,11 @@ def _described(docs: DataFrame, how: Similarity) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *prefix])))],
                 names=["id", "n", "whole", "first", "prefix"])
 
-    return stored(docs.mapInArrow(describe, "id long, n long, whole long, first long, prefix array<long>"), "shingles")
+    return stored(docs.mapInArrow(describe, "id long, n long, whole long, first long, prefix array<long>"), "shingles", folder)
 
 
-def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Documents with an id in ``wanted``, and perhaps some others, found without moving a text.
+def _marked(wanted: DataFrame):
+    """A function that picks the rows of an Arrow batch whose first column, an id, is in ``wanted``, and perhaps some others.
 
     Ids are marked in a bitmap of 2**MARK_BITS places, 1 MB whatever the corpus. With very
     many wanted ids it lets more texts through, never fewer.
@@ -161,49 +160,54 @@ def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     for part, bits in parts:
         marks[part * size:(part + 1) * size] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
     # Part p holds places (p - 1) * size + 1 to p * size.
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
+    shared = wanted.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
-    def choose(batches):
-        marks = np.unpackbits(shared.value)
-        for batch in batches:
-            at = np.mod(batch.column(0).to_numpy(), 1 << MARK_BITS)
-            yield batch.filter(pa.array(marks[np.where(at > 0, at + size - 1, 0)].astype(bool)))
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        at = np.mod(batch.column(0).to_numpy(), 1 << MARK_BITS)
+        at = np.where(at > 0, at + size - 1, 0)
+        return batch.filter(pa.array((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)))
 
-    return docs.mapInArrow(choose, docs.schema)
+    return choose
 
 
-def _segments(docs: DataFrame, wanted: DataFrame, how: Similarity) -> DataFrame:
+def _segments(docs: DataFrame, wanted: DataFrame, how: Similarity, folder: str) -> DataFrame:
     """The n-grams of the ``wanted`` documents by fragment of the global order."""
+    choose = _marked(wanted)
+
     def cut(batches):
-        for batch in pieces(batches):
-            whole, part, grams = [], [], []
-            for key, found in zip(batch.column(1).to_pylist(), shingle_sets(batch.column(0), how.words)):
+        for batch in pieces(map(choose, batches)):
+            ids, part, grams = [], [], []
+            for key, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), how.words)):
                 borders = np.searchsorted(found >> np.uint64(60), np.arange(FRAGMENTS + 1))
                 for f in range(FRAGMENTS):
                     if borders[f] < borders[f + 1]:
-                        whole.append(key)
+                        ids.append(key)
                         part.append(f)
                         grams.append(found[borders[f]:borders[f + 1]].view(np.int64))
             ends = np.cumsum([0, *map(len, grams)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(whole, pa.int64()), pa.array(part, pa.int32()),
+                [pa.array(ids, pa.int64()), pa.array(part, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *grams])))],
-                names=["whole", "fragment", "grams"])
+                names=["id", "fragment", "grams"])
+
+    return stored(docs.mapInArrow(cut, "id long, fragment int, grams array<long>"), "segments", folder)
 
-    return stored(_only(docs, wanted).join(wanted, "id").select("text", "whole").mapInArrow(cut, "whole long, fragment int, grams array<long>"), "segments")
 
+def _linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame, how: Similarity, folder: str) -> DataFrame:
+    """Those of ``pairs`` (a, b, na, nb) that reach the threshold: overlaps counted per fragment and summed.
 
-def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
-    """Those of ``pairs`` (a, b, na, nb) that reach the threshold: overlaps counted per fragment and summed."""
-    pairs = stored(pairs, "pairs")
-    either = pairs.select(F.col("a").alias("whole")).union(pairs.select("b")).distinct()
-    wanted = stored(sets.join(either, "whole").groupBy("whole").agg(F.min("id").alias("id")), "wanted")
-    segments = _segments(docs, wanted, how)
-    left = segments.select(F.col("whole").alias("a"), "fragment", F.col("grams").alias("x"))
-    right = segments.select(F.col("whole").alias("b"), "fragment", F.col("grams").alias("y"))
-    overlap = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .groupBy("a", "b", "na", "nb").agg(F.sum(F.size(F.array_intersect("x", "y"))).alias("shared")))
-    return stored(overlap.where(F.col("shared") >= how.required(F.col("na") + F.col("nb"))).select("a", "b"), "linked")
+    ``holders`` names one document for each set, so texts needn't be moved to the pairs.
+    """
+    for side in ("a", "b"):
+        pairs = pairs.join(holders.select(F.col("whole").alias(side), F.col("id").alias(f"{side}_id")), side)
+    pairs = stored(pairs, "pairs", folder)
+    with scratch(docs.sparkSession) as short_lived:
+        segments = _segments(docs, pairs.select(F.col("a_id").alias("id")).union(pairs.select("b_id")), how, short_lived)
+        left = segments.select(F.col("id").alias("a_id"), "fragment", F.col("grams").alias("x"))
+        right = segments.select(F.col("id").alias("b_id"), "fragment", F.col("grams").alias("y"))
+        overlap = (pairs.join(left, "a_id").join(right, ["b_id", "fragment"])
+                   .groupBy("a", "b", "na", "nb").agg(F.sum(F.size(F.array_intersect("x", "y"))).alias("shared")))
+        return stored(overlap.where(F.col("shared") >= how.required(F.col("na") + F.col("nb"))).select("a", "b"), "linked", folder)
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", how: Similarity = Similarity()) -> DataFrame:
@@ -213,15 +217,21 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", how
     sets are linked. ``id`` must be a unique integer. Sets are compared by 64-bit hashes.
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = _described(docs, how)
-    heads = sets.select("whole", "n", F.posexplode("prefix").alias("at", "gram"))
+    with scratch(docs.sparkSession) as folder:
+        found = _classes(docs, how, folder).select(F.col("id").alias(id), "n_shingles", "component_id")
+        return stored(found, "classes")
+
+
+def _classes(docs: DataFrame, how: Similarity, folder: str) -> DataFrame:
+    sets = _described(docs, how, folder)
+    holders = stored(sets.where("n > 0").groupBy("whole").agg(F.min("id").alias("id")), "holders", folder)
+    heads = sets.select("whole", "n", "first", F.posexplode("prefix").alias("at", "gram"))
     # An n-gram can't link anything if only one set has it among its first, or just two that can't be similar.
     met = heads.groupBy("gram").agg(F.count("*").alias("rows"), F.min("whole").alias("low"), F.max("whole").alias("high"), F.min("n").alias("least"),
                                     F.sum("n").alias("total"), F.min(F.col("n") - F.col("at")).alias("left"))
     enough = F.least("least", "left") >= how.required(F.col("total"))
     met = met.where((F.col("low") < F.col("high")) & ((F.col("rows") > 2) | enough)).select("gram")
-    rarity = sets.groupBy("whole").agg(F.first("first").alias("first"))
-    heads = stored(heads.join(met, "gram").distinct().join(rarity, "whole"), "heads")
+    heads = stored(heads.join(met, "gram").distinct(), "heads", folder)
 
     def possible(a: str, b: str) -> Column:
         na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
@@ -237,20 +247,20 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", how
 
     # The centre of a family is the member whose rarest n-gram is the most common.
     central = heads.groupBy("gram").agg(F.max(F.struct("first", "whole", "n", "at")).alias("c")).select("gram", "c.*")
-    links = _linked(pairs(heads, central, F.col("l.whole") != F.col("r.whole")), docs, sets, how)
-    groups = connected_components(links)
+    links = _linked(pairs(heads, central, F.col("l.whole") != F.col("r.whole")), docs, holders, how, folder)
+    groups = connected_components(links, folder=folder)
     placed = heads.join(groups, heads["whole"] == groups["node"], "left").select(
         heads["*"], F.coalesce("component", "whole").alias("component"))
-    placed = stored(placed, "placed")
+    placed = stored(placed, "placed", folder)
     main = central.select("gram", "whole").join(placed.select("gram", "whole", "component"), ["gram", "whole"]).select(
         "gram", F.col("component").alias("main"))
     # Each pair across components has a member outside the centre's component.
     outside = placed.join(main, "gram").where("component <> main").drop("main")
     apart = F.col("l.component") != F.col("r.component")
-    links = links.union(_linked(pairs(outside, placed, apart), docs, sets, how))
-    groups = connected_components(links)
+    links = links.union(_linked(pairs(outside, placed, apart), docs, holders, how, folder))
+    groups = connected_components(links, folder=folder)
     known = sets.join(groups, sets["whole"] == groups["node"], "left").select(
         "id", "n", F.when(F.col("n") > 0, F.coalesce("component", "whole")).alias("component"))
     least = known.where("n > 0").groupBy("component").agg(F.min("id").alias("least"))
     return known.join(least, "component", "left").select(
-        F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
+        "id", F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
