@@ -30,29 +30,6 @@ SELECT e.entry_no, e.line, e.tariff_no, e.entry_date, e.quantity_1, e.unit_1,
   END AS reason
 FROM entry_lines e"""
 
-SKU_LINE_QUARANTINE_SQL = """
-WITH s AS (
-  SELECT *,
-    CASE WHEN (length(hs_code) - length(replace(hs_code, ';', ''))) = 1
-              THEN trim(split_part(hs_code, ';', 1)) || ',' || trim(split_part(hs_code, ';', 2))
-         WHEN (length(hs_code) - length(replace(hs_code, ';', ''))) > 1
-              THEN trim(split_part(hs_code, ';', 1)) || ',' || trim(split_part(hs_code, ';', 2)) || ' | '
-                   || trim(split_part(hs_code, ';', 3)) || ',' || trim(split_part(hs_code, ';', 4))
-         ELSE hs_code END AS raw,
-    CASE WHEN trim(po_numbers) = '' THEN upper(trim(split_part(sku, '/', 1))) ELSE upper(trim(po_numbers)) END AS po,
-    trim(replace(replace(upper(replace(trim(split_part(sku, ',', 3)), ' ', '')
-         || replace(trim(split_part(sku, ',', 4)), '-', '')), chr(13), ''), ' ', '')) AS style
-  FROM sku_lines)
-SELECT flex_id, entry_number, sku, po_numbers, hs_code,
-  CASE WHEN entry_number IS NULL THEN 'null_entry'
-       WHEN raw IS NULL OR (lower(trim(split_part(raw, '|', 1))) = '' AND lower(trim(split_part(raw, '|', 2))) = '')
-            THEN 'no_tariff'
-       WHEN po IS NULL OR po = '' THEN 'no_po'
-       WHEN style = '' THEN 'no_style'
-       WHEN entry_number NOT IN (SELECT entry_no FROM entry_lines WHERE entry_no IS NOT NULL) THEN 'unknown_entry'
-  END AS reason
-FROM s"""
-
 SHIPMENT_LINE_DEDUP_SQL = "SELECT *, count(*) AS copies FROM shipment_lines GROUP BY ALL"
 
 COUNTRY_MAPPING_GAPS_SQL = """

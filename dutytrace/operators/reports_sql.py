@@ -1,46 +1,44 @@
-"""Reference SQL for the reports (DuckDB dialect, default parameters)."""
+"""What the reports return, in SQL (DuckDB dialect, default parameters).
 
-from __future__ import annotations
+Tables named after a job, such as ``claim_lines``, hold that job's result.
+"""
 
-from .claims_sql import CLAIM_CTES
-from .exports_sql import EXPORT_CTES, INVENTORY_JOIN
-from .imports_sql import ENTRY_UNIT_QUANTITIES_SQL, IMPORT_CTES, NON_BASE, SKU_CTES
-from .sqltext import with_ctes
+from __future__ import annotations
 
 PERIOD_EXPORT = "exportdate >= DATE '2023-04-01' AND exportdate < DATE '2023-07-01'"
 DESTS = "('CA', 'CL', 'MX')"
 
-CLAIM_SUMMARY_BY_DESTINATION_SQL = with_ctes(CLAIM_CTES, """
+CLAIM_SUMMARY_BY_DESTINATION_SQL = """
 SELECT exporter, destination, count(*) AS lines, count(DISTINCT serialnumber) AS serials,
        count(DISTINCT entry_no) AS entries, sum(exportprice) AS export_value
-FROM claim_lines GROUP BY exporter, destination""")
+FROM claim_lines GROUP BY exporter, destination"""
 
-CLAIM_SUMMARY_BY_HS_CODE_SQL = with_ctes(CLAIM_CTES, """
+CLAIM_SUMMARY_BY_HS_CODE_SQL = """
 SELECT hs_code, hs_code2, count(*) AS lines, sum(exportprice) AS export_value,
        min(exportdate) AS first_export, max(exportdate) AS last_export
-FROM claim_lines GROUP BY hs_code, hs_code2""")
+FROM claim_lines GROUP BY hs_code, hs_code2"""
 
-DUPLICATE_CLAIM_SERIALS_SQL = with_ctes(CLAIM_CTES, """
+DUPLICATE_CLAIM_SERIALS_SQL = """
 SELECT serialnumber, count(*) AS lines, count(DISTINCT entry_no) AS entries
-FROM claim_lines GROUP BY serialnumber HAVING count(*) >= 2""")
+FROM claim_lines GROUP BY serialnumber HAVING count(*) >= 2"""
 
-CLAIMS_BEFORE_IMPORT_SQL = with_ctes(CLAIM_CTES, """
+CLAIMS_BEFORE_IMPORT_SQL = """
 SELECT serialnumber, entry_no, exportdate, import_date, CAST(date_diff('day', exportdate, import_date) AS INTEGER)
        AS days_early
-FROM claim_lines WHERE exportdate < import_date""")
+FROM claim_lines WHERE exportdate < import_date"""
 
-BLOCKED_ENTRY_CLAIMS_SQL = with_ctes(CLAIM_CTES, """
+BLOCKED_ENTRY_CLAIMS_SQL = """
 SELECT serialnumber, entry_no, hs_code, exportdate FROM claim_lines
-WHERE entry_no IN (SELECT entry_number FROM blocked WHERE entry_number IS NOT NULL)""")
+WHERE entry_no IN (SELECT entry_number FROM blocked_entries WHERE entry_number IS NOT NULL)"""
 
-OVER_CLAIMED_IMPORT_LINES_SQL = with_ctes(CLAIM_CTES + [("entry_units", ENTRY_UNIT_QUANTITIES_SQL)], """
+OVER_CLAIMED_IMPORT_LINES_SQL = """
 SELECT c.entry_no, c.hs_code, c.claimed, u.imported
 FROM (SELECT entry_no, hs_code, count(*) AS claimed FROM claim_lines GROUP BY ALL) c
-LEFT JOIN (SELECT entry_no, hs_code, sum(units) AS imported FROM entry_units GROUP BY ALL) u
+LEFT JOIN (SELECT entry_no, hs_code, sum(units) AS imported FROM entry_unit_quantities GROUP BY ALL) u
   ON c.entry_no = u.entry_no AND c.hs_code = u.hs_code
-WHERE u.imported IS NULL OR c.claimed > u.imported""")
+WHERE u.imported IS NULL OR c.claimed > u.imported"""
 
-UNMATCHED_ELIGIBLE_EXPORTS_SQL = with_ctes(CLAIM_CTES, f"""
+UNMATCHED_ELIGIBLE_EXPORTS_SQL = f"""
 SELECT DISTINCT serialnumber, invoice, exportdate, customercountrycode, productcode, masterfponum,
        alliancestylecode,
        CASE WHEN masterfponum IS NULL THEN 'no_provenance'
@@ -48,52 +46,52 @@ SELECT DISTINCT serialnumber, invoice, exportdate, customercountrycode, productc
             ELSE 'no_import' END AS reason
 FROM eligible_exports e
 WHERE isportfolio = 1 AND {PERIOD_EXPORT} AND customercountrycode IN {DESTS}
-  AND NOT EXISTS (SELECT 1 FROM htscodes h WHERE h.rn = 1 AND h.po_numbers = e.masterfponum
-                  AND h.alliancestylecode = e.alliancestylecode)""")
+  AND NOT EXISTS (SELECT 1 FROM latest_imports h WHERE h.po_numbers = e.masterfponum
+                  AND h.alliancestylecode = e.alliancestylecode)"""
 
-MONTHLY_EXPORTS_BY_SITE_SQL = with_ctes(EXPORT_CTES[:1], """
+MONTHLY_EXPORTS_BY_SITE_SQL = """
 SELECT date_trunc('month', exportdate) :: DATE AS month, sitename, customercountrycode, count(*) AS lines,
        count(DISTINCT serialnumber_join) AS serials, sum(ssales) AS sales
-FROM allshipment WHERE sstatus = 'shipped' AND us = 0 GROUP BY ALL""")
+FROM serial_history WHERE sstatus = 'shipped' AND us = 0 GROUP BY ALL"""
 
-APPROX_DISTINCT_EXPORTED_SERIALS_SQL = with_ctes(EXPORT_CTES[:1], """
+APPROX_DISTINCT_EXPORTED_SERIALS_SQL = """
 SELECT customercountrycode, date_trunc('month', exportdate) :: DATE AS month,
        count(DISTINCT serialnumber_join) AS serials_est
-FROM allshipment WHERE sstatus = 'shipped' AND us = 0 GROUP BY ALL""")
+FROM serial_history WHERE sstatus = 'shipped' AND us = 0 GROUP BY ALL"""
 
-SERIAL_SHIPMENT_SUMMARY_SQL = with_ctes(EXPORT_CTES[:1], """
+SERIAL_SHIPMENT_SUMMARY_SQL = """
 SELECT serialnumber_join, count(*) AS shipments, min(rdate) AS first_dispatch, max(rdate) AS last_dispatch,
        coalesce(list_sort(list(DISTINCT customercountrycode) FILTER (WHERE customercountrycode IS NOT NULL)),
                 []::VARCHAR[]) AS countries,
        max(CASE WHEN rn = 1 THEN sstatus END) AS last_status,
        count(*) FILTER (WHERE us = 0) AS foreign_shipments
-FROM allshipment GROUP BY serialnumber_join""")
+FROM serial_history GROUP BY serialnumber_join"""
 
-RETURNS_BEFORE_EXPORT_SQL = with_ctes(EXPORT_CTES[:1], """
+RETURNS_BEFORE_EXPORT_SQL = """
 SELECT serialnumber_join, count(*) FILTER (WHERE sstatus = 'returned' AND rn > 1) AS returns,
        max(CASE WHEN rn = 1 THEN customercountrycode END) AS last_country
-FROM allshipment
-WHERE serialnumber_join IN (SELECT serialnumber_join FROM allshipment
+FROM serial_history
+WHERE serialnumber_join IN (SELECT serialnumber_join FROM serial_history
                             WHERE rn = 1 AND sstatus = 'shipped' AND us = 0)
 GROUP BY serialnumber_join
-HAVING count(*) FILTER (WHERE sstatus = 'returned' AND rn > 1) > 0""")
+HAVING count(*) FILTER (WHERE sstatus = 'returned' AND rn > 1) > 0"""
 
-EXPORT_VALUE_BY_PRODUCT_SQL = with_ctes(EXPORT_CTES[:1], f"""
+EXPORT_VALUE_BY_PRODUCT_SQL = f"""
 SELECT productcode, units, value, CAST(dense_rank() OVER (ORDER BY value DESC NULLS LAST) AS INTEGER) AS rank
 FROM (SELECT productcode, count(DISTINCT serialnumber_join) AS units,
              sum(CAST(round(CAST(ssales AS DECIMAL(18, 6)), 2) AS DOUBLE)) AS value
-      FROM allshipment
+      FROM serial_history
       WHERE rn = 1 AND us = 0 AND sstatus = 'shipped' AND customercountrycode IN {DESTS} AND {PERIOD_EXPORT}
-      GROUP BY productcode)""")
+      GROUP BY productcode)"""
 
-FIRST_INTERNATIONAL_SHIPMENT_SQL = with_ctes(EXPORT_CTES[:2], """
+FIRST_INTERNATIONAL_SHIPMENT_SQL = """
 SELECT s.serialnumber_join, p.receivedate, s.firstintlshipmentdate,
        CAST(date_diff('day', CAST(p.receivedate AS DATE), CAST(s.firstintlshipmentdate AS DATE)) AS INTEGER)
            AS days_to_export,
        s.firstshipmentcountry_us AS first_shipment_us
-FROM (SELECT DISTINCT serialnumber_join, firstintlshipmentdate, firstshipmentcountry_us FROM allshipment
+FROM (SELECT DISTINCT serialnumber_join, firstintlshipmentdate, firstshipmentcountry_us FROM serial_history
       WHERE firstintlshipmentdate IS NOT NULL) s
-LEFT JOIN provenance p ON s.serialnumber_join = p.serialnumber""")
+LEFT JOIN inventory_provenance p ON s.serialnumber_join = p.serialnumber"""
 
 IMPORT_DUTY_BY_QUARTER_SQL = """
 SELECT date_trunc('quarter', entry_date) :: DATE AS quarter, c_o, count(DISTINCT entry_no) AS entries,
@@ -101,39 +99,37 @@ SELECT date_trunc('quarter', entry_date) :: DATE AS quarter, c_o, count(DISTINCT
        sum(entered_value) AS entered_value, sum(duty) AS duty
 FROM (SELECT DISTINCT * FROM entry_lines) WHERE entry_date IS NOT NULL GROUP BY ALL"""
 
-TOP_IMPORT_STYLES_SQL = with_ctes(IMPORT_CTES, """
+TOP_IMPORT_STYLES_SQL = """
 SELECT alliancestylecode, sum(skuquantity) AS units FROM eligible_imports
 WHERE alliancestylecode IS NOT NULL GROUP BY alliancestylecode
-ORDER BY units DESC NULLS LAST, alliancestylecode LIMIT 10""")
-
-PRICED = f"""
-SELECT *, entered_value / nullif(round(quantity_1 * CASE WHEN unit_1 = 'DOZ' THEN 12 ELSE 1 END, 0), 0)
-           AS importunitprice
-FROM entry_lines WHERE tariff_no NOT IN {NON_BASE} AND import_date >= DATE '2020-04-01'"""
+ORDER BY units DESC NULLS LAST, alliancestylecode LIMIT 10"""
 
-IMPORT_UNIT_PRICE_BY_CODE_SQL = with_ctes([("priced", PRICED)], """
-SELECT tariff_no AS hs_code, date_trunc('quarter', import_date) :: DATE AS quarter, count(*) AS lines,
+IMPORT_UNIT_PRICE_BY_CODE_SQL = """
+SELECT hs_code, date_trunc('quarter', import_date) :: DATE AS quarter, count(*) AS lines,
        avg(importunitprice) AS avg_price, min(importunitprice) AS min_price, max(importunitprice) AS max_price
-FROM priced WHERE importunitprice IS NOT NULL GROUP BY ALL""")
+FROM (SELECT tariff_no AS hs_code, import_date,
+             entered_value / nullif(round(if(unit_1 = 'DOZ', 12, 1) * quantity_1), 0) AS importunitprice
+      FROM entry_lines
+      WHERE import_date >= DATE '2020-04-01' AND tariff_no NOT IN ('99038803', '99038809', '99038815', '99038841'))
+WHERE importunitprice IS NOT NULL GROUP BY ALL"""
 
-HS_CODE_CATALOG_SQL = with_ctes(SKU_CTES, """
+HS_CODE_CATALOG_SQL = """
 SELECT hs_code_clean, hs_code2, count(*) AS lines, count(DISTINCT entry_number) AS entries
-FROM sku_imports GROUP BY ALL""")
+FROM sku_map GROUP BY ALL"""
 
-SKU_LINES_WITHOUT_PRODUCT_SQL = with_ctes(SKU_CTES, """
+SKU_LINES_WITHOUT_PRODUCT_SQL = """
 SELECT entry_number, count(*) AS rows, count(*) FILTER (WHERE productcode IS NULL) AS unmatched,
        sum(quantity) FILTER (WHERE productcode IS NULL) AS unmatched_quantity
-FROM sku_map GROUP BY entry_number HAVING count(*) FILTER (WHERE productcode IS NULL) > 0""")
+FROM sku_map GROUP BY entry_number HAVING count(*) FILTER (WHERE productcode IS NULL) > 0"""
 
-IMPORT_LINES_WITHOUT_SKUS_SQL = with_ctes(IMPORT_CTES, """
+IMPORT_LINES_WITHOUT_SKUS_SQL = """
 SELECT entry_no, line, hs_code, hs_code2, entry_date, entered_value FROM imports_final
-WHERE flex_id IS NULL AND po_numbers IS NULL AND productcode IS NULL AND alliancestylecode IS NULL""")
-
-SERIAL_REGION_MISMATCH_SQL = f"""
-SELECT DISTINCT t2.serialnumber, t5.id AS po_item_id,
-       CASE WHEN t2.ismexicoserial = 1 THEN '-MX' ELSE '-US' END AS unit_region, r.factory_regions
-FROM {INVENTORY_JOIN}
-JOIN (SELECT poitem_id, list_sort(list(DISTINCT CASE WHEN right(upper(trim(masterfponum)), 3) IN ('-US', '-MX')
-                                       THEN right(upper(trim(masterfponum)), 3) ELSE '-US' END)) AS factory_regions
-      FROM factory_pos WHERE fpostatus = 'Received' GROUP BY poitem_id) r ON r.poitem_id = t5.id
-WHERE t6.fponum IS NULL"""
+WHERE flex_id IS NULL AND po_numbers IS NULL AND productcode IS NULL AND alliancestylecode IS NULL"""
+
+SERIAL_REGION_MISMATCH_SQL = """
+WITH regions AS (
+  SELECT poitem_id, list_sort(list(DISTINCT if(upper(trim(masterfponum)) LIKE '%-MX', '-MX', '-US'))) AS factory_regions
+  FROM factory_pos WHERE fpostatus = 'Received' GROUP BY poitem_id)
+SELECT DISTINCT serialnumber, po_item_id, if(ismexicoserial = 1, '-MX', '-US') AS unit_region, factory_regions
+FROM match_factory_region JOIN inventory_items USING (serialnumber) JOIN regions ON poitem_id = po_item_id
+WHERE fponum IS NULL"""

@@ -6,10 +6,6 @@ queries over the whole table.
 
 from __future__ import annotations
 
-from ..operators.exports_sql import ENRICHED_COLUMNS, ENRICH_FROM
-
-STREAMING_SHIPMENT_ENRICHMENT_SQL = f"SELECT {ENRICHED_COLUMNS} FROM {ENRICH_FROM}"
-
 STREAMING_SERIAL_LATEST_SHIPMENT_SQL = """
 SELECT serialnumber_join, rdate, shipmentid, sstatus, shippingcountry, shipments FROM (
   SELECT replace(serialnumber, 's', '') AS serialnumber_join, rdate, shipmentid, sstatus, shippingcountry,

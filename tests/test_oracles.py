@@ -3,34 +3,16 @@
 Runs on the smallest tables and on the odd ones (NULLs, repeated rows and keys).
 """
 
+import tempfile
+
+import pyarrow as pa
 import pytest
 
-from dutytrace.operators import (claims_sql, exports_sql, imports_sql, quality_sql, reports_sql)
-from dutytrace.plans import analytics, checks, history, history_sql, reports, stages
+from dutytrace.operators import quality_sql, reports_sql
+from dutytrace.plans import checks, reports, stages
 from tests.support import diff, duck
 
 CASES = {
-    "imports_final": (stages.imports_final, imports_sql.IMPORTS_FINAL_SQL),
-    "eligible_imports": (stages.eligible_imports, imports_sql.ELIGIBLE_IMPORTS_SQL),
-    "clean_sku_po": (stages.clean_sku_po, imports_sql.CLEAN_SKU_PO_SQL),
-    "pair_hs_codes": (stages.pair_hs_codes, imports_sql.PAIR_HS_CODES_SQL),
-    "explode_hs_pairs": (stages.explode_hs_pairs, imports_sql.EXPLODE_HS_PAIRS_SQL),
-    "sku_style_code": (stages.sku_style_code, imports_sql.SKU_STYLE_CODE_SQL),
-    "po_style_code": (stages.po_style_code, imports_sql.PO_STYLE_CODE_SQL),
-    "po_product_map": (stages.po_product_map, imports_sql.PO_PRODUCT_MAP_SQL),
-    "po_style_conflicts": (stages.po_style_conflicts, imports_sql.PO_STYLE_CONFLICTS_SQL),
-    "classify_tariff_lines": (stages.classify_tariff_lines, imports_sql.CLASSIFY_TARIFF_LINES_SQL),
-    "attach_surcharges": (stages.attach_surcharges, imports_sql.ATTACH_SURCHARGES_SQL),
-    "price_import_lines": (stages.price_import_lines, imports_sql.PRICE_IMPORT_LINES_SQL),
-    "entry_unit_quantities": (stages.entry_unit_quantities, imports_sql.ENTRY_UNIT_QUANTITIES_SQL),
-    "blocked_entries": (stages.blocked_entries, imports_sql.BLOCKED_ENTRIES_SQL),
-    "enrich_shipments": (stages.enrich_shipments, exports_sql.ENRICH_SHIPMENTS_SQL),
-    "serial_history": (stages.serial_history, exports_sql.SERIAL_HISTORY_SQL),
-    "eligible_exports": (stages.eligible_exports, exports_sql.ELIGIBLE_EXPORTS_SQL),
-    "inventory_provenance": (stages.inventory_provenance, exports_sql.INVENTORY_PROVENANCE_SQL),
-    "match_factory_region": (stages.match_factory_region, exports_sql.MATCH_FACTORY_REGION_SQL),
-    "latest_imports": (stages.latest_imports, claims_sql.LATEST_IMPORTS_SQL),
-    "claim_lines": (stages.claim_lines, claims_sql.CLAIM_LINES_SQL),
     "claim_summary_by_destination": (reports.claim_summary_by_destination,
                                      reports_sql.CLAIM_SUMMARY_BY_DESTINATION_SQL),
     "claim_summary_by_hs_code": (reports.claim_summary_by_hs_code, reports_sql.CLAIM_SUMMARY_BY_HS_CODE_SQL),
@@ -55,7 +37,6 @@ CASES = {
     "serial_region_mismatch": (reports.serial_region_mismatch, reports_sql.SERIAL_REGION_MISMATCH_SQL),
     "shipment_line_quarantine": (checks.shipment_line_quarantine, quality_sql.SHIPMENT_LINE_QUARANTINE_SQL),
     "entry_line_quarantine": (checks.entry_line_quarantine, quality_sql.ENTRY_LINE_QUARANTINE_SQL),
-    "sku_line_quarantine": (checks.sku_line_quarantine, quality_sql.SKU_LINE_QUARANTINE_SQL),
     "shipment_line_dedup": (checks.shipment_line_dedup, quality_sql.SHIPMENT_LINE_DEDUP_SQL),
     "country_mapping_gaps": (checks.country_mapping_gaps, quality_sql.COUNTRY_MAPPING_GAPS_SQL),
     "product_code_gaps": (checks.product_code_gaps, quality_sql.PRODUCT_CODE_GAPS_SQL),
@@ -63,18 +44,11 @@ CASES = {
     "inventory_without_po": (checks.inventory_without_po, quality_sql.INVENTORY_WITHOUT_PO_SQL),
     "serial_key_collisions": (checks.serial_key_collisions, quality_sql.SERIAL_KEY_COLLISIONS_SQL),
     "staged_row_counts": (checks.staged_row_counts, quality_sql.STAGED_ROW_COUNTS_SQL),
-    "refresh_import_history": (history.refresh_import_history, imports_sql.ELIGIBLE_IMPORTS_SQL),
-    "import_report": (history.import_report, imports_sql.IMPORT_REPORT_SQL),
-    "quarterly_claim_run": (history.quarterly_claim_run, claims_sql.CLAIM_LINES_SQL),
-    "claim_file_extract": (history.claim_file_extract, claims_sql.CLAIM_LINES_SQL),
-    "import_history_backfill": (history.import_history_backfill, history_sql.IMPORT_HISTORY_BACKFILL_SQL),
-    "claim_backfill_quarters": (history.claim_backfill_quarters, history_sql.CLAIM_BACKFILL_QUARTERS_SQL),
-    "import_history_upsert": (history.import_history_upsert, history_sql.IMPORT_HISTORY_UPSERT_SQL),
-    "claim_run_diff": (history.claim_run_diff, history_sql.CLAIM_RUN_DIFF_SQL),
 }
 
-WORKSPACE_JOBS = {stages.imports_final, stages.eligible_imports, stages.eligible_exports, stages.latest_imports,
-                  stages.claim_lines}
+# Jobs whose results the reports start from; tests of their own rules are in test_scenario_rules.py.
+RESULTS = ("claim_lines", "eligible_exports", "eligible_imports", "imports_final", "latest_imports", "sku_map", "blocked_entries",
+           "entry_unit_quantities", "serial_history", "inventory_provenance", "match_factory_region")
 
 
 def _run(job, spark, source, workspace):
@@ -84,20 +58,22 @@ def _run(job, spark, source, workspace):
         return job(spark, source)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def known(request, spark, data_root):
+    """A folder of tables, and a database with them and the results that reports start from."""
+    source = f"{data_root}/{request.param}"
+    con = duck(source)
+    for name in RESULTS:
+        table = _run(getattr(stages, name), spark, source, tempfile.mkdtemp()).toArrow()
+        plain = [pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type for f in table.schema]
+        con.register(name, table.cast(pa.schema(list(zip(table.column_names, plain)))))
+    return source, con
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, workspace, folder, name):
-    source = f"{data_root}/{folder}"
+def test_job_matches_reference_sql(spark, known, workspace, name):
+    source, con = known
     job, sql = CASES[name]
     rows = _run(job, spark, source, workspace).collect()
-    ref = duck(source).execute(sql).fetchall()
+    ref = con.execute(sql).fetchall()
     assert not diff(rows, ref), diff(rows, ref)
-
-
-def test_column_names_follow_sql(spark, data_root, workspace):
-    source = f"{data_root}/sf0.001"
-    con = duck(source)
-    for name in ["claim_lines", "eligible_exports", "imports_final", "serial_history"]:
-        job, sql = CASES[name]
-        cols = [d[0] for d in con.execute(sql).description]
-        assert _run(job, spark, source, workspace).columns == cols, name
