@@ -108,8 +108,9 @@ def po_style(factory_style: str | Column, item_style: str | Column,
 def blocked_po(po_numbers: str | Column, prefixes: Sequence[str], substrings: Sequence[str]) -> Column:
     """True when a raw PO field names a vendor excluded from direct identification."""
     po = _c(po_numbers)
-    width = max(len(p) for p in prefixes)
-    test = F.left(norm(po), F.lit(width)).isin(list(prefixes))
+    test = F.when(po.isNotNull(), F.lit(False))
+    for p in prefixes:
+        test = test | norm(po).startswith(p)
     for s in substrings:
         test = test | po.ilike(f"%{s}%")
     return test

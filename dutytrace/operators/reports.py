@@ -93,15 +93,15 @@ def monthly_exports_by_site(enriched: DataFrame, cfg: ClaimConfig = DEFAULT) ->
 
 
 def approx_distinct_exported_serials(enriched: DataFrame, cfg: ClaimConfig = DEFAULT,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Distinct exported units per destination and month, by HyperLogLog++ sketches.
+                                     log_size: int = 14) -> DataFrame:
+    """Distinct exported units per destination and month, by HyperLogLog sketches.
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps groups
-    well inside a 5% error while each group's sketch stays a few kilobytes.
+    A sketch has 2**``log_size`` places at most; at 14 even small groups stay inside a
+    5% error, and a sketch takes a few kilobytes.
     """
     return (_foreign_shipped(enriched, cfg)
             .groupBy("customercountrycode", F.trunc("exportdate", "month").alias("month"))
-            .agg(F.approx_count_distinct("serialnumber_join", rsd).alias("serials_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("serialnumber_join", log_size)).alias("serials_est")))
 
 
 def serial_shipment_summary(facts: DataFrame) -> DataFrame:

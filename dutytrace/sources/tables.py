@@ -25,6 +25,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "\\N",
     "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",

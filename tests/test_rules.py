@@ -113,3 +113,9 @@ def test_pull_date_column(spark):
     from dutytrace.config import ClaimConfig
     cfg = ClaimConfig(as_of=dt.datetime(2023, 7, 1, 6, 59, 59, tzinfo=dt.timezone.utc))
     assert spark.range(1).select(claims.pull_date(cfg)).first()[0] == dt.date(2023, 6, 30)
+
+
+def test_each_vendor_prefix_is_compared_at_its_own_length(spark):
+    df = spark.createDataFrame([("abc123",), ("BENNE1",), ("BENN",), ("x of one",), (None,)], "po string")
+    found = [r[0] for r in df.select(K.blocked_po("po", ["BENNE", "ABC"], ["of one"])).collect()]
+    assert found == [True, True, False, True, None]
