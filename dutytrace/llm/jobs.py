@@ -52,7 +52,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = privacy.find(read(spark, folder, "documents"), keep=["doc_id"])
     by_rule = F.filter("spans", lambda s: s["by_rule"])
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter(by_rule, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    kinds = F.transform(by_rule, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, _hex(written(by_rule)).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
