@@ -27,20 +27,24 @@ from ..functions.scans import Running, running_within
 KEY = ["masterfponum", "alliancestylecode"]
 
 
-def import_lots(eligible_history: DataFrame) -> DataFrame:
-    """One lot per SKU line of an eligible import entry: units of a PO and style.
+def import_lots(sku_map_df: DataFrame, eligible_history: DataFrame) -> DataFrame:
+    """One lot per SKU line that meets a tariff line of an eligible entry: units of a PO and style.
 
-    Import lines repeat a SKU line once per matching tariff line, so the lot is the
-    distinct (entry, shipment, PO, style, date, quantity); NULL quantities count 0.
+    Equal SKU lines are separate lots. A line that meets several tariff lines is one
+    lot, dated by the earliest. Lines without units, PO or style hold nothing.
     """
-    return (eligible_history
-            .where(F.col("po_numbers").isNotNull() & F.col("alliancestylecode").isNotNull())
-            .select(F.col("po_numbers").alias("masterfponum"),
-                    K.strip_all("alliancestylecode", " ").alias("alliancestylecode"),
-                    "entry_no", "flex_id", "import_date",
-                    F.coalesce(F.col("skuquantity"), F.lit(0.0)).alias("units"))
-            .distinct()
-            .where((F.col("units") > 0) & F.col("import_date").isNotNull()))
+    tariffs = eligible_history.where(F.col("import_date").isNotNull()).groupBy("entry_no", "hs_code", "hs_code2").agg(
+        F.min("import_date").alias("import_date")).alias("t")
+    lines = sku_map_df.where((F.col("quantity") > 0) & F.col("po_numbers").isNotNull()
+                             & F.col("alliancestylecode").isNotNull()).alias("s")
+    meets = ((F.col("s.entry_number") == F.col("t.entry_no")) & (F.col("s.hs_code_clean") == F.col("t.hs_code"))
+             & (F.col("t.hs_code2").isNull() | (F.col("t.hs_code2") == F.col("s.hs_code2"))))
+    return (lines.join(tariffs, meets)
+            .groupBy("s.id", F.col("s.po_numbers").alias("masterfponum"),
+                     K.strip_all("s.alliancestylecode", " ").alias("alliancestylecode"),
+                     "t.entry_no", "s.flex_id", F.col("s.quantity").alias("units"))
+            .agg(F.min("t.import_date").alias("import_date"))
+            .select(*KEY, "entry_no", "flex_id", "import_date", "units"))
 
 
 def export_units(exports: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ PO by the Jaccard similarity of their character trigrams.
 
 Candidates meet through shared (master PO, trigram) keys, but only through the
 trigrams of each code's prefix filter: the codes' trigrams are ordered rarest first
-within the master PO, and two codes whose similarity reaches the threshold must share
-a trigram of both prefixes. Common trigrams therefore pair nothing by themselves, and
-a master PO with many styles does not pair all of them. Every candidate pair is then
-scored exactly.
+within the master PO, and two codes whose similarity reaches a threshold must share
+a trigram of both prefixes. Most styles have a close match, so a high threshold comes
+first; only styles still without a match are searched again at lower ones, at last
+through every trigram. Every candidate pair is scored exactly, so each style gets its
+closest PO style however far it is.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import first_row
+from ..sources.store import cut_lineage
 
 GRAM = 3
 
@@ -34,9 +36,9 @@ def fuzzy_style_match(sku_map_df: DataFrame, po_map: DataFrame, min_similarity:
     """Most similar PO style, under the same master PO, for each SKU style that found none.
 
     Columns: master PO, SKU style, best PO style, its product code, the similarity,
-    and ``accepted``. Only PO styles whose similarity reaches ``min_similarity`` are
-    candidates; a style with none keeps its row with the match columns NULL and
-    ``accepted`` false. Ties go to the lower PO style, then the lower product code.
+    and ``accepted``, whether the similarity reaches ``min_similarity``. Match columns
+    are NULL only where no PO style of the master PO shares a trigram. Ties go to the
+    lower PO style, then the lower product code.
     """
     missed = (sku_map_df.where(F.col("productcode").isNull() & F.col("po_numbers").isNotNull()
                                & F.col("alliancestylecode").isNotNull() & (F.col("alliancestylecode") != ""))
@@ -52,24 +54,31 @@ def fuzzy_style_match(sku_map_df: DataFrame, po_map: DataFrame, min_similarity:
     grams = (a.select("masterfponum", F.explode("ga").alias("g"))
              .unionByName(b.select("masterfponum", F.explode("gb").alias("g"))))
     freq = grams.groupBy("masterfponum", "g").agg(F.count(F.lit(1)).alias("f"))
-    a_keys = _prefix(a, ["masterfponum", "sku_style"], "ga", freq, min_similarity)
-    b_keys = _prefix(b, ["masterfponum", "po_style", "productcode"], "gb", freq, min_similarity)
-
+    ids = ["masterfponum", "sku_style"]
+    best = None
+    for least in (min_similarity, min_similarity / 2, 0.0):
+        found = cut_lineage(_closest(a if best is None else a.join(best, ids, "left_anti"), b, freq, least))
+        best = found if best is None else best.unionByName(found)
+    return missed.join(best, ids, "left").select(
+        *ids, F.col("b.row.po_style").alias("po_style"), F.col("b.row.productcode").alias("productcode"),
+        F.round("b.row.similarity", 6).alias("similarity"),
+        F.coalesce(F.col("b.row.similarity") >= F.lit(min_similarity), F.lit(False)).alias("accepted"))
+
+
+def _closest(a: DataFrame, b: DataFrame, freq: DataFrame, least: float) -> DataFrame:
+    """The most similar code of ``b`` for each code of ``a`` that has one at ``least`` or above."""
+    a_keys = _prefix(a, ["masterfponum", "sku_style"], "ga", freq, least)
+    b_keys = _prefix(b, ["masterfponum", "po_style", "productcode"], "gb", freq, least)
     pairs = (a_keys.join(b_keys, ["masterfponum", "g"])
-             .select("masterfponum", "sku_style", "po_style", "productcode").distinct())
+             .select("masterfponum", "sku_style", "po_style", "productcode", "ga", "gb").distinct())
     common = F.size(F.array_intersect("ga", "gb"))
-    scored = (pairs.join(a, ["masterfponum", "sku_style"]).join(b, ["masterfponum", "po_style", "productcode"])
-              .select("masterfponum", "sku_style", "po_style", "productcode",
-                      (common / F.size(F.array_union("ga", "gb"))).alias("similarity"))
-              .where(F.col("similarity") >= F.lit(min_similarity)))
+    scored = (pairs.select("masterfponum", "sku_style", "po_style", "productcode",
+                           (common / F.size(F.array_union("ga", "gb"))).alias("similarity"))
+              .where(F.col("similarity") >= F.lit(least)))
     types = {f.name: f.dataType for f in scored.schema.fields}
-    best = scored.groupBy("masterfponum", "sku_style").agg(
+    return scored.groupBy("masterfponum", "sku_style").agg(
         first_row([("similarity", True), ("po_style", False), ("productcode", False)],
                   ["po_style", "productcode", "similarity"], types).alias("b"))
-    return missed.join(best, ["masterfponum", "sku_style"], "left").select(
-        "masterfponum", "sku_style", F.col("b.row.po_style").alias("po_style"),
-        F.col("b.row.productcode").alias("productcode"),
-        F.round("b.row.similarity", 6).alias("similarity"), F.col("b").isNotNull().alias("accepted"))
 
 
 def _prefix(df: DataFrame, ids: list[str], grams: str, freq: DataFrame, t: float) -> DataFrame:
@@ -79,9 +88,9 @@ def _prefix(df: DataFrame, ids: list[str], grams: str, freq: DataFrame, t: float
     similarity of at least t share a trigram of both prefixes. The trigram list of a
     code is as short as the code, so sorting it per code is cheap.
     """
-    rows = df.select(*ids, F.explode(grams).alias("g")).join(freq, ["masterfponum", "g"])
-    ordered = rows.groupBy(*ids).agg(F.array_sort(F.collect_list(F.struct("f", "g"))).alias("_o"))
+    rows = df.select(*ids, grams, F.explode(grams).alias("g")).join(freq, ["masterfponum", "g"])
+    ordered = rows.groupBy(*ids, grams).agg(F.array_sort(F.collect_list(F.struct("f", "g"))).alias("_o"))
     n = F.size("_o")
     keep = n - F.ceil(F.lit(t) * n - F.lit(1e-9)) + 1
-    return ordered.select(*ids, F.explode(F.slice("_o", 1, F.greatest(keep, F.lit(1)).cast("int"))).alias("_k")) \
-        .select(*ids, F.col("_k.g").alias("g"))
+    return ordered.select(*ids, grams, F.explode(F.slice("_o", 1, F.greatest(keep, F.lit(1)).cast("int"))).alias("_k")) \
+        .select(*ids, grams, F.col("_k.g").alias("g"))

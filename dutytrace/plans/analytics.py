@@ -3,31 +3,32 @@ tariff code suggestions. Each takes ``(spark, source_dir)``."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import ClaimConfig, DEFAULT, Period
-from ..operators import allocation, imports as imp, matching, suggest
+from ..operators import allocation, exports as exp, imports as imp, matching, suggest
 from ..sources.tables import SourceTables
 from .claim_run import ClaimRun
-from .history import BACKFILL_END, BACKFILL_START
+
+ALL_TIME = Period(dt.date(1000, 1, 1), dt.date(9999, 12, 31))
 
 
 def fifo_import_drawdown(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFAULT,
-                         workspace: str | None = None) -> DataFrame:
-    """Allocate every eligible export since the first claimable quarter to import lots, FIFO.
+                         workspace: str | None = None, span: Period = ALL_TIME) -> DataFrame:
+    """Allocate every eligible export in ``span``, by default all there are, to import lots, FIFO.
 
     Lots are the SKU lines of eligible import entries of every quarter; exports are
-    the eligible exports of the whole span, taken in export order. A blocked SKU line
-    without an entry number blocks no entry here (the claim's SQL ``NOT IN`` rule
-    would block them all).
+    taken in export order. A blocked SKU line without an entry number blocks no entry
+    here (the claim's SQL ``NOT IN`` rule would block them all).
     """
-    wide = replace(cfg, period=Period(BACKFILL_START, BACKFILL_END))
-    run = ClaimRun(spark, source_dir, wide, workspace)
-    history = imp.eligible_imports_all(run.imports_final, run.src.sku_lines, cfg, sql_null_rules=False)
-    return allocation.fifo_import_drawdown(allocation.import_lots(history),
-                                           allocation.export_units(run.eligible_exports))
+    run = ClaimRun(spark, source_dir, cfg, workspace)
+    src = run.src
+    history = imp.eligible_imports_all(run.imports_final, src.sku_lines, cfg, sql_null_rules=False)
+    exports = exp.eligible_exports(run.enriched, src.inventory_items, src.po_items, src.factory_pos, cfg.with_period(span))
+    exports = run.ws.replace(exports, f"allocation/exports_{span.key}")
+    return allocation.fifo_import_drawdown(allocation.import_lots(run.sku_map, history), allocation.export_units(exports))
 
 
 def fuzzy_style_match(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFAULT,

@@ -59,6 +59,19 @@ def test_fifo_job_never_over_draws(spark, data_root, workspace):
     assert served.where(F.col("import_date") >= F.col("exportdate")).count() == 0
 
 
+def test_equal_sku_lines_are_separate_lots(spark):
+    sku = spark.createDataFrame(
+        [(k, "P", "F", "E", 5.0, code, second, "S 1") for k, code, second in
+         [(1, "61", None), (2, "61", None), (2, "62", None), (3, "63", "99"), (4, "63", None), (5, "70", None)]]
+        + [(6, "P", "F", "E", None, "61", None, "S 1"), (7, None, "F", "E", 5.0, "61", None, "S 1"), (8, "P", "F", "X", 5.0, "61", None, "S 1")],
+        "id long, po_numbers string, flex_id string, entry_number string, quantity double, hs_code_clean string, hs_code2 string, alliancestylecode string")
+    early, late = dt.date(2023, 1, 1), dt.date(2023, 1, 2)
+    history = spark.createDataFrame([("E", "61", None, late), ("E", "61", None, late), ("E", "62", None, early), ("E", "63", "99", late)],
+                                    "entry_no string, hs_code string, hs_code2 string, import_date date")
+    lots = sorted(tuple(r) for r in allocation.import_lots(sku, history).collect())
+    assert lots == [("P", "S1", "E", "F", early, 5.0), ("P", "S1", "E", "F", late, 5.0), ("P", "S1", "E", "F", late, 5.0)]
+
+
 def jaccard(a, b):
     grams = lambda s: {(" " + s + " ")[i:i + 3] for i in range(len(s) + 2 - 2)} or {(" " + s + " ")}
     x, y = grams(a), grams(b)
@@ -66,12 +79,12 @@ def jaccard(a, b):
 
 
 def best_by_hand(sku_styles, po_rows, t):
-    """Reference match: the most similar PO style of the same master PO reaching ``t``."""
+    """Reference match: the most similar PO style of the same master PO, and whether it reaches ``t``."""
     out = {}
     for m, s in sku_styles:
-        cands = [(jaccard(s, c), c, p) for mm, c, p in po_rows if mm == m and jaccard(s, c) >= t]
+        cands = [(jaccard(s, c), c, p) for mm, c, p in po_rows if mm == m and jaccard(s, c) > 0]
         top = min(cands, key=lambda x: (-x[0], x[1], x[2])) if cands else None
-        out[(m, s)] = None if top is None else (top[1], round(top[0], 6))
+        out[(m, s)] = None if top is None else (top[1], round(top[0], 6), top[0] >= t)
     return out
 
 
@@ -83,7 +96,7 @@ def test_fuzzy_match_picks_the_most_similar_style(spark, t):
     po = spark.createDataFrame([("M1", "AB12-F21SKY BLUE", "P1"), ("M1", "CD34-S22BLACK", "P2"),
                                 ("M1", "QQ", "P3"), ("M2", "YYY", "P4")],
                                "masterfponum string, alliancestylecode string, productcode string")
-    got = {(r.masterfponum, r.sku_style): (None if r.po_style is None else (r.po_style, r.similarity))
+    got = {(r.masterfponum, r.sku_style): (None if r.po_style is None else (r.po_style, r.similarity, r.accepted))
            for r in matching.fuzzy_style_match(sku, po, min_similarity=t).collect()}
     expected = best_by_hand([("M1", "AB12-F21SKYBLUE"), ("M1", "CD34BLACK"), ("M2", "ZZZ")],
                             [tuple(r) for r in po.collect()], t)
@@ -101,7 +114,7 @@ def test_fuzzy_match_in_a_large_group_matches_brute_force(spark):
     sku = spark.createDataFrame([(m, s, None) for m, s in sku_styles],
                                 "po_numbers string, alliancestylecode string, productcode string")
     po = spark.createDataFrame(po_rows, "masterfponum string, alliancestylecode string, productcode string")
-    got = {(r.masterfponum, r.sku_style): (None if r.po_style is None else (r.po_style, r.similarity))
+    got = {(r.masterfponum, r.sku_style): (None if r.po_style is None else (r.po_style, r.similarity, r.accepted))
            for r in matching.fuzzy_style_match(sku, po, min_similarity=0.6).collect()}
     assert got == best_by_hand(sku_styles, po_rows, 0.6)
 
