@@ -168,14 +168,18 @@ class PartitionedTable:
         cols = [f.name for f in self.schema.fields]
         stage = f"{self.path}/_staging/{period.key}/{self.part_col}={q.isoformat()}"
         state_path = f"{self.path}/_staging/{period.key}/state_{q.isoformat()}"
-        if self._state(state_path) != "staged":
-            kept = (self.read_partitioned()
-                    .where((F.col(self.part_col) == F.lit(q)) & ~F.coalesce(in_period, F.lit(False)))
-                    .select(*cols))
-            kept.unionByName(new_rows.select(*cols)).write.mode("overwrite").parquet(stage)
-            self._set_state(state_path, "staged")
-        staged = self.spark.read.schema(self.schema).parquet(stage)
-        self._write_quarter(staged, q)
+        if self._state(state_path) == "staged":
+            # An earlier refresh stopped while it swapped the quarter in: finish that before reading what to keep.
+            self._swap_in(stage, state_path, q)
+        kept = (self.read_partitioned()
+                .where((F.col(self.part_col) == F.lit(q)) & ~F.coalesce(in_period, F.lit(False)))
+                .select(*cols))
+        kept.unionByName(new_rows.select(*cols)).write.mode("overwrite").parquet(stage)
+        self._set_state(state_path, "staged")
+        self._swap_in(stage, state_path, q)
+
+    def _swap_in(self, stage: str, state_path: str, q: dt.date) -> None:
+        self._write_quarter(self.spark.read.schema(self.schema).parquet(stage), q)
         self._set_state(state_path, "done")
 
     def _state(self, path: str) -> str | None:
@@ -252,22 +256,24 @@ class BucketedTable:
     def upsert(self, batch: DataFrame, batch_id: str, keys: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``batch`` (or in ``keys``) by the batch's rows.
 
-        With ``keys``, a key without batch rows loses its stored rows: a delete.
+        With ``keys``, a key without batch rows loses its stored rows: a delete. NULL
+        counts as a key like any other.
         """
         if not self.exists():
             self.overwrite(batch.limit(0))
         rows = batch.select(*self.columns).withColumn(self.bucket_col, self.bucket_of(F.col(self.key)))
-        if keys is None:
-            keys = rows.select(self.key)
-        keys = keys.select(self.key).where(F.col(self.key).isNotNull()).distinct()
-        touched = sorted(r[0] for r in keys.select(self.bucket_of(F.col(self.key))).distinct().collect())
+        replaced = rows.select(F.col(self.key).alias("_key"))
+        if keys is not None:
+            replaced = replaced.union(keys.select(self.key))
+        replaced = replaced.distinct()
+        touched = sorted(r[0] for r in replaced.select(self.bucket_of(F.col("_key"))).distinct().collect())
         stage_root = f"{self.path}/_staging/{slug(batch_id)}"
         state_path = f"{stage_root}/state"
         if _read_state(self.spark, state_path) != "staged":
             current = self.read_partitioned().where(F.col(self.bucket_col).isin(touched))
-            kept = current.join(keys, self.key, "left_anti")
+            kept = current.join(replaced, F.col(self.key).eqNullSafe(F.col("_key")), "left_anti")
             (kept.select(*self.columns, self.bucket_col)
-             .unionByName(rows.where(F.col(self.bucket_col).isNotNull()))
+             .unionByName(rows)
              .write.mode("overwrite").partitionBy(self.bucket_col).parquet(f"{stage_root}/data"))
             _write_state(self.spark, state_path, "staged")
         # A dynamic overwrite replaces the buckets present in the staged rows in one
@@ -280,9 +286,6 @@ class BucketedTable:
             if b not in present:
                 staged.limit(0).select(*self.columns).write.mode("overwrite").parquet(
                     f"{self.path}/{self.bucket_col}={b}")
-        nulls = rows.where(F.col(self.bucket_col).isNull())
-        if nulls.limit(1).count():
-            nulls.write.mode("append").partitionBy(self.bucket_col).parquet(self.path)
         _write_state(self.spark, state_path, "done")
 
 

@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dutytrace import schemas
 from dutytrace.config import ClaimConfig, Period
@@ -118,3 +119,31 @@ def test_backfill_equals_refreshing_each_quarter(spark, scenario, workspace):
         refreshed = history.refresh_import_history(spark, scenario, ClaimConfig(period=q), workspace=workspace,
                                                    history="by_quarter")
     assert bag(refreshed.collect()) == back
+
+
+def test_merge_treats_null_as_a_key(spark, workspace):
+    schema = StructType.fromDDL("k string, v int")
+    table = BucketedTable(spark, f"{workspace}/null_keys", schema, "k", buckets=2)
+    rows = lambda x: spark.createDataFrame(x, schema)
+    table.overwrite(rows([(str(i), i) for i in range(12)]))
+    for batch in ("first", "again"):
+        table.upsert(rows([(None, 100), ("3", 30)]), batch)
+        assert sorted(r.v for r in table.read().collect()) == [0, 1, 2, *range(4, 12), 30, 100]
+
+
+def test_refresh_after_a_stop_writes_the_new_batch(spark, workspace, monkeypatch):
+    schema = StructType.fromDDL("d date, v int")
+    table = PartitionedTable(spark, f"{workspace}/stopped", schema, "d", "q")
+    day = lambda month: dt.date(2023, month, 5)
+    rows = lambda x: spark.createDataFrame(x, schema)
+    table.write_all(rows([(day(4), 1), (day(5), 2)]), [dt.date(2023, 4, 1)])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(table, "_write_quarter", stop)
+        with pytest.raises(RuntimeError):
+            table.replace_period(rows([(day(5), 3)]), dt.date(2023, 5, 1), dt.date(2023, 6, 1))
+    table.replace_period(rows([(day(5), 4)]), dt.date(2023, 5, 1), dt.date(2023, 6, 1))
+    assert sorted(r.v for r in table.read().collect()) == [1, 4]
