@@ -19,10 +19,7 @@ from ..config import ClaimConfig, DEFAULT
 from ..functions import keys as K
 from ..functions.ordering import first_row
 from ..functions.ranking import row_number_within
-from .common import broadcast_if_small, in_period
-
-# Lookup tables that stay small whatever the volume of shipments.
-SMALL_LOOKUP_ROWS = 100_000
+from .common import in_period
 
 ENRICHED = schemas.names(schemas.ENRICHED_SHIPMENTS)
 ENRICHED_TYPES = {f.name: f.dataType for f in schemas.ENRICHED_SHIPMENTS.fields}
@@ -53,10 +50,8 @@ def enrich_shipments(shipment_lines: DataFrame, shipments: DataFrame, sales_orde
         sales_orders.alias("o"), F.col("sh.transactionid") == F.col("o.transactionid"), "inner"
     ).select(F.col("sh.shipmentid").alias("ship_id"), "sh.trackingnumber", "sh.deliverydate",
              F.col("sh.cost").alias("ship_cost"), "o.shippingoption")
-    sites = broadcast_if_small(site_flags.select(F.col("ordertype").alias("site_ordertype"), "sitename"),
-                               SMALL_LOOKUP_ROWS)
-    ctry = broadcast_if_small(countries.select("country", "countrycode", F.col("us").alias("country_us")),
-                              SMALL_LOOKUP_ROWS)
+    sites = site_flags.select(F.col("ordertype").alias("site_ordertype"), "sitename")
+    ctry = countries.select("country", "countrycode", F.col("us").alias("country_us"))
     prod = products.select(K.norm("code").alias("product_key"), "name", "isportfolio")
     j = (lines.join(ship, lines["shipmentid"] == ship["ship_id"], "inner")
          .join(sites, F.col("ordertype") == F.col("site_ordertype"), "left")
