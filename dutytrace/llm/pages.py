@@ -32,37 +32,83 @@ _CONTAINERS = frozenset("article body center div html main section table tbody t
 # An opening tag ends an open element of these without an end tag of its own.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Elements, and words in class, id or role, that mark what isn't the article.
-_ASIDE_TAGS = frozenset("aside button dialog footer form head menu nav select".split()) | _RAW
+_ASIDE_TAGS = frozenset("aside button dialog footer head menu nav select".split()) | _RAW
 _ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies dialog disqus footer login menu modal nav navbar navigation newsletter notice popup promo recommended related replies reply
     search share sharing sidebar signup social sponsor sponsored subscribe widget""".split())
+# Words that may join them in one name, as in site-footer or comment-list; no-sidebar and category-social name something else.
+_PLACE_WORDS = frozenset("""area articles bar block bottom box buttons container form icons inner item items left links list main post posts
+    primary respond right secondary section site stories top wrap wrapper""".split())
+_NEVER_ASIDE = frozenset("article body html main".split())
+_FAIR_SHARE = 0.1
 _MOST_PAGES = 0.5
 _TEMPLATE_TEXT = 0.9
 _ENOUGH_PAGES = 10
 
 
-@lru_cache(20_000)
-def _signature(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's name in a path, its class words included, and whether it stands beside the article."""
-    words = {w for m in _ATTRIBUTE.finditer(attributes) for w in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower()) if w}
-    plain = sorted(w for w in words if w.isalpha())
-    return ".".join([tag, *plain]), tag in _ASIDE_TAGS or bool(words & _ASIDE_WORDS)
+def _names_aside(name: str) -> bool:
+    parts = {x for x in re.split(r"[_-]+", name) if x and not x.isdigit()}
+    return bool(parts & _ASIDE_WORDS) and parts <= _ASIDE_WORDS | _PLACE_WORDS
 
 
-def blocks(html: str):
+@lru_cache(20_000)
+def _signature(tag: str, attributes: str) -> tuple[str, bool]:
+    """The element's name in a path, its class words included, and whether its names say that it stands beside the article."""
+    names = {x for m in _ATTRIBUTE.finditer(attributes) for x in (m[2] or m[3] or m[4] or "").lower().split()}
+    plain = sorted({w for x in names for w in re.split(r"[_-]+", x) if w.isalpha()})
+    return ".".join([tag, *plain]), tag not in _NEVER_ASIDE and (tag == "form" or any(map(_names_aside, names)))
+
+
+class _Regions:
+    """Parts of a page that may stand beside the article by their names, each without the parts inside it; 0 is the rest of the page."""
+
+    def __init__(self) -> None:
+        self.above, self.chars, self.headlines, self.articles, self.around = [0], [0], [0], [0], [0]
+
+    def open(self, above: int, around: int) -> int:
+        """A new part in ``above``, with ``around`` article or main elements about it."""
+        for column, value in ((self.above, above), (self.chars, 0), (self.headlines, 0), (self.articles, 0), (self.around, around)):
+            column.append(value)
+        return len(self.above) - 1
+
+    def kept(self) -> list[bool]:
+        """Whether each part belongs to the page's content.
+
+        A part with most of the text is a wrapper, whatever its name, unless the article is
+        elsewhere: in an element of its own, or under a headline with a fair share of the text.
+        So comments longer than their article still go.
+        """
+        whole = self.chars.copy()
+        for k in range(len(whole) - 1, 0, -1):
+            whole[self.above[k]] += whole[k]
+        kept = [True] + [False] * (len(whole) - 1)
+        chars, headlines, articles = self.chars[0], self.headlines[0], self.articles[0]
+        for k in range(1, len(whole)):
+            if (kept[self.above[k]] and 2 * whole[k] > whole[0] and articles <= self.around[k]
+                    and not (headlines and chars >= _FAIR_SHARE * whole[0])):
+                kept[k] = True
+                chars, headlines, articles = chars + self.chars[k], headlines + self.headlines[k], articles + self.articles[k]
+        return kept
+
+
+def blocks(html: str) -> list[tuple[str, str | None]]:
     """The page's elements and text in order: ``(path, None)`` where an element opens, ``(path, text)`` for a text block.
 
-    Inline elements belong to their block. What stands beside the article has no path.
+    Inline elements belong to their block. What stands beside the article is left out.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, path, aside
+    stack: list[tuple[str, str, int]] = []  # tag, path, region; region -1 is left out by its tag
+    found: list[tuple[str, str | None, int]] = []
+    regions = _Regions()
     text: list[str] = []
     at, end = 0, len(html)
 
     def flush():
-        found = " ".join(unescape_all(text).split())
+        block = " ".join(unescape_all(text).split())
         text.clear()
-        if found and not (stack and stack[-1][2]):
-            yield stack[-1][1] if stack else "", found
+        _, path, region = stack[-1] if stack else ("", "", 0)
+        if block and region >= 0:
+            found.append((path, block, region))
+            regions.chars[region] += len(block)
 
     while at < end:
         m = _TAG.search(html, at)
@@ -75,25 +121,34 @@ def blocks(html: str):
         name, aside = _signature(tag, m[3] or "")
         if tag in _INLINE and not (aside and not m[1]) and not any(x[0] == tag for x in stack[-8:]):
             continue
-        yield from flush()
+        flush()
         if m[1]:
             k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
             del stack[len(stack) if k is None else k:]
         elif tag in _RAW:
             close = re.compile(f"</{re.escape(tag)}", re.I).search(html, at)
             at = close.start() if close else end
-            stack.append((tag, "", True))
+            stack.append((tag, "", -1))
         elif tag not in _VOID:
             if stack and (stack[-1][0] == "p" and tag not in _INLINE or stack[-1][0] in _CLOSES.get(tag, ())):
                 stack.pop()
-            above = stack[-1] if stack else ("", "", False)
-            inside = any(x[0] in ("article", "main") for x in stack)
-            aside = above[2] or aside or tag == "header" and not inside
-            path = f"{above[1]}>{name}" if above[1] else name
-            stack.append((tag, path, aside))
-            if not aside:
-                yield path, None
-    yield from flush()
+            _, above, region = stack[-1] if stack else ("", "", 0)
+            around = sum(x[0] in ("article", "main") for x in stack) if aside or tag == "header" else 0
+            path = f"{above}>{name}" if above else name
+            if region < 0 or tag in _ASIDE_TAGS or tag == "header" and not around:
+                region = -1
+            elif tag == "main":
+                region = 0
+            elif aside:
+                region = regions.open(region, around)
+            stack.append((tag, path, region))
+            if region >= 0:
+                found.append((path, None, region))
+                regions.headlines[region] += tag == "h1"
+                regions.articles[region] += tag in ("article", "main")
+    flush()
+    kept = regions.kept()
+    return [(path, block) for path, block, region in found if kept[region]]
 
 
 def unescape_all(parts: list[str]) -> str:

@@ -1,9 +1,10 @@
 """Article extraction from pages that the test builds around known texts."""
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from dutytrace.llm.pages import main_text
+from dutytrace.llm.pages import article, main_text
 
 FRAMES = {
     "article": "<nav><a href='/'>Home</a></nav><div class=ad>Buy {n}</div><article>{body}</article><footer>All rights</footer>",
@@ -32,3 +33,30 @@ def test_odd_pages(spark):
     found = sorted((r["page_id"], r["text"]) for r in main_text(df).collect())
     assert found[:6] == [(1, ""), (2, ""), (3, ""), (4, "plain words"), (4, "plain words"), (5, "open end")]
     assert main_text(df.limit(0)).count() == 0
+
+
+TEXT = "Rain fell over the hills all night and the river rose by a metre."
+MENU = "<div class='site-menu'>Home News</div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='single no-sidebar'>{menu}<p>{text}</p></body>",
+    "<body class='search sidebar'>{menu}<p>{text}</p></body>",
+    "<body>{menu}<div class='content has-sidebar'><p>{text}</p></div></body>",
+    "<body>{menu}<article class='post category-social'><p>{text}</p></article></body>",
+    "<body>{menu}<article class='social'><p>{text}</p></article></body>",
+    "<body><form action='/'>{menu}<div class='widget'><p>{text}</p></div></form></body>",
+    "<body><div class='popup'>{menu}<main><p>{text}</p></main></div></body>",
+    "<body>{menu}<p>{text}</p><form><p>Your name</p></form></body>",
+])
+def test_names_of_wrappers_do_not_drop_the_article(page):
+    assert article(page.format(menu=MENU, text=TEXT), "", set()) == TEXT
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form><h1>Rain</h1><p>{text}</p><ol class='comment-list'>{talk}</ol></form></body>",
+    "<body><main><article><h1>Rain</h1><p>{text}</p></article><div class='comments'>{talk}</div></main></body>",
+])
+def test_comments_longer_than_the_article_go(page):
+    talk = "<li><article class='comment-body'>I saw it from the bridge.</article>" * 20
+    assert article(page.format(text=TEXT, talk=talk), "", set()) == "Rain " + TEXT
