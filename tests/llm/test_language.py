@@ -33,3 +33,16 @@ def test_nothing_learned(spark):
     df = spark.createDataFrame([("x y z", None), (None, "l1")], "text string, lang string")
     assert {r["lang_pred"] for r in language.identify(df, language.fit(df)).collect()} == {"und"}
     assert language.identify(df.limit(0), language.fit(df.limit(0))).count() == 0
+
+
+def test_texts_of_two_languages_are_ambiguous_and_clean_ones_are_not(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null and n_chars >= 200")
+    held = F.col("doc_id") % 5 == 0
+    model = language.fit(docs.where(~held))
+    clean = docs.where(held).select("text", "lang").collect()
+    rng = random.Random(5)
+    pairs = [(a["text"], b["text"]) for a, b in (rng.sample(clean, 2) for _ in range(600)) if a["lang"] != b["lang"]]
+    mixed = [a[:n] + " " + b[:n] for a, b in pairs for n in [min(len(a), len(b))]]
+    flagged = lambda texts: language.identify(spark.createDataFrame([(x,) for x in texts], "text string"), model).where("ambiguous").count() / len(texts)
+    assert flagged([r["text"] for r in clean]) <= 0.01
+    assert flagged(mixed) >= 0.6
