@@ -40,6 +40,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
 _ATOM = re.compile(r"""[^\s"'()<>\[\]{},;:=|#$&*!?%]+""")
+# What stands between a name and its value on the same line, and names whose value is a secret even without a digit.
+_SETS = re.compile(r"""[:=](?:[^\S\n]|["':=>#$*!?%])*+""")
+_SECRET_NAME = re.compile(r"""(?:passw(?:or)?d|passphrase|pwd|(?<![A-Za-z])(?:access|api|auth|client|private|refresh|secret|session)?(?:key|secret|token))["']?[^\S\n]{0,8}\Z""", re.I)
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
@@ -85,7 +88,12 @@ def _shape(span: str) -> str:
     return re.sub(r"(.)\1+", r"\1", kinds)
 
 
-def _features(text: str, atoms: list[tuple[int, int]], i: int, j: int) -> list[int]:
+def named_secrets(text: str) -> set[int]:
+    """Where values begin that follow a name such as password, token or key and ``=`` or ``:``."""
+    return {m.end() for m in _SETS.finditer(text) if _SECRET_NAME.search(text, max(0, m.start() - 32), m.start())}
+
+
+def _features(text: str, atoms: list[tuple[int, int]], i: int, j: int, named: set[int]) -> list[int]:
     """Hashed features of the whole span from atom ``i`` to before atom ``j``."""
     start, end = atoms[i][0], atoms[j - 1][1]
     span = text[start:end]
@@ -100,6 +108,7 @@ def _features(text: str, atoms: list[tuple[int, int]], i: int, j: int) -> list[i
         f"even {alone and len(span) >= 16} {span.isupper()} {span.islower()}",
         f"luhn {13 <= len(digits) <= 19 and luhn(digits)} {len(span) - len(digits) < 5}",
         f"after {word if word.isalpha() and len(word) < 12 else ''}", f"set {'=' in before or ':' in before} {alone and len(span) >= 8}",
+        f"named {word[-3:] if start in named else ''} {bool(digits)} {(len(span) >= 5) + (len(span) >= 8)}",
     )
     return [crc32(x.encode()) % _WIDTH for x in facts]
 
@@ -110,25 +119,25 @@ class SpanField:
     def __init__(self) -> None:
         self.weights = np.zeros((_WIDTH, _OUTSIDE + 1))
 
-    def _lattice(self, text: str, atoms: list[tuple[int, int]]):
+    def _lattice(self, text: str, atoms: list[tuple[int, int]], named: set[int]):
         """Candidate spans by end atom, their features and their score under each kind.
 
-        Only single atoms may be outside; an entity needs a digit or an ``@``.
+        Only single atoms may be outside; an entity needs a digit or an ``@``, but for a secret that begins at one of ``named``.
         """
         spans = [(i, j) for j in range(1, len(atoms) + 1) for i in range(max(0, j - LONGEST), j)
                  if j - i == 1 or atoms[j - 1][1] - atoms[i][0] <= LONGEST_CHARS]
-        features = np.array([_features(text, atoms, i, j) for i, j in spans])
+        features = np.array([_features(text, atoms, i, j, named) for i, j in spans])
         scores = self.weights[features].sum(1)
         for k, (i, j) in enumerate(spans):
             if j - i > 1:
                 scores[k, _OUTSIDE] = -np.inf
             if not _SIGN.search(text, atoms[i][0], atoms[j - 1][1]):
-                scores[k, :_OUTSIDE] = -np.inf
+                scores[k, :_OUTSIDE - (atoms[i][0] in named)] = -np.inf
         return spans, features, scores
 
     def learn(self, text: str, atoms: list[tuple[int, int]], truth: set[tuple[int, int, int]], rate: float) -> None:
         """One step up the gradient of the log-likelihood of ``truth`` (spans with kinds)."""
-        spans, features, scores = self._lattice(text, atoms)
+        spans, features, scores = self._lattice(text, atoms, named_secrets(text))
         n = len(atoms)
         any_kind = np.logaddexp.reduce(scores, axis=1)
         forward, backward = np.full(n + 1, -np.inf), np.full(n + 1, -np.inf)
@@ -146,9 +155,9 @@ class SpanField:
                     step[k, kind] += 1
         np.add.at(self.weights, features, rate * step[:, None, :])
 
-    def best(self, text: str, atoms: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    def best(self, text: str, atoms: list[tuple[int, int]], named: set[int]) -> list[tuple[int, int, int]]:
         """Entities of the best cut: first atom, atom after the last, kind."""
-        spans, _, scores = self._lattice(text, atoms)
+        spans, _, scores = self._lattice(text, atoms, named)
         kinds, top = scores.argmax(1), scores.max(1)
         total = [0.0] + [-np.inf] * len(atoms)
         came: list[tuple[int, int]] = [(0, 0)] * (len(atoms) + 1)
@@ -191,6 +200,10 @@ def _examples(n: int, rng: random.Random):
         value = rng.choice([lambda: pick("0123456789abcdef", 16, 44), lambda: pick("ABCDEFGHJKLMNPQRSTUVWXYZ234567", 16, 24) + "7",
                             lambda: "AKIA" + pick("ABCDEFGHJKLMNPQRSTUVWXYZ234567", 15, 15) + "4"])()
         value += "" if _SIGN.search(value) else "5"
+        if rng.random() < 0.5:  # letters only, which just the name before them tells from a word
+            value = rng.choice([*[lambda: pick("abcdefghijklmnopqrstuvwxyz", *((5, 9) if name[0] == "p" and rng.random() < 0.7 else (8, 24)))] * 2, lambda: pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 12, 32),
+                                lambda: pick("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 8, 40)])()
+            return rng.choice([f"{name}=\0{value}", f'{name} = "\0{value}"\0', f"{name}: \0{value}"])
         return rng.choice([f"{name}=\0{value}", f'{name} = "\0{value}"\0', f"{name}: \0{value}", f"\0{value}"])
 
     made = {
@@ -204,7 +217,9 @@ def _examples(n: int, rng: random.Random):
                 lambda: f"{number(2)}.{number(2)}.{number(4)}", lambda: f"{number(2)}:{number(2)}", lambda: f"{word()}{number(1)}", lambda: f"v{number(1)}.{number(1)}.{number(2)}",
                 lambda: number(rng.randint(7, 20)), lambda: f"{word().upper()}-{number(3)}", lambda: f"{number(1)},{number(3)},{number(3)}",
                 lambda: f"{number(4)} {number(4)}", lambda: f"{number(3)} {number(2)} {number(4)}", lambda: f"@{word()}", lambda: f"{word()}={number(3)}",
-                lambda: f"{word()}@{word()}", lambda: f"{number(3)}-{number(1)}-{number(5)}-{number(2)}"]
+                lambda: f"{word()}@{word()}", lambda: f"{number(3)}-{number(1)}-{number(5)}-{number(2)}",
+                lambda: f"{rng.choice(['key', 'secret', 'token'])}: {pick('abcdefghiklmnoprstuvw', 1, 7)} {word()}",
+                lambda: f"{rng.choice(['password', 'pwd'])}: {pick('abcdefghiklmnoprstuvw', 1, 4)}"]
     for k in range(n):
         left = "".join(word() + rng.choice([" ", " ", ", ", ". "]) for _ in range(rng.randint(0, 3)))
         right = "".join(rng.choice([" ", " ", ", ", ". "]) + word() for _ in range(rng.randint(0, 4)))
@@ -233,21 +248,24 @@ def fitted(examples: int = 3000, seed: int = 11) -> SpanField:
 
 
 def field_spans(text: str, field: SpanField) -> list[tuple[str, int, int]]:
-    """What the field finds around every atom with a digit or ``@``, with two atoms before and four after as context."""
+    """What the field finds around every atom with a digit or ``@`` or after a secret's name, with two atoms before and four after as context."""
+    named = named_secrets(text)
+    if not named and not _SIGN.search(text):
+        return []
     atoms, found = atoms_of(text), []
-    signs = [k for k, (a, b) in enumerate(atoms) if _SIGN.search(text, a, b)]
+    signs = [k for k, (a, b) in enumerate(atoms) if a in named or _SIGN.search(text, a, b)]
     while signs:
         low = max(0, signs[0] - 2)
         n = next((n for n in range(1, len(signs)) if signs[n] - signs[n - 1] > 6), len(signs))
         window = atoms[low:signs[n - 1] + 5]
-        found += [(KINDS[kind], window[i][0], window[j - 1][1]) for i, j, kind in field.best(text, window)]
+        found += [(KINDS[kind], window[i][0], window[j - 1][1]) for i, j, kind in field.best(text, window, named)]
         signs = signs[n:]
     return found
 
 
 def spans_of(text: str | None, field: SpanField) -> list[dict]:
     """All spans by kind as listed in ``KINDS``, then start. Field spans that touch a rule's span are left out."""
-    if not text or not _SIGN.search(text):
+    if not text:
         return []
     exact = rule_spans(text)
     taken = sorted((a, b) for _, a, b in exact)

@@ -50,6 +50,23 @@ def test_field_finds_what_rules_miss_and_leaves_numbers_alone():
     assert right >= 0.9 * len(cases)
 
 
+@pytest.mark.parametrize("text, secret", [
+    ("password: correcthorse", "correcthorse"), ("log in with password=hunter now", "hunter"),
+    ('api_key = "QWERTYUIOPASDFGH"', "QWERTYUIOPASDFGH"), ('{"accessToken": "QwErTyUiOpAsDfGh", "x": 1}', "QwErTyUiOpAsDfGh"),
+    ("monkey: bananasandmore", None), ("the key to success: hard work", None), ("Password:\nUsername: somebody", None), ("password=&user=somebody", None),
+])
+def test_secrets_of_letters_only_are_found_after_their_name(text, secret):
+    found = privacy.spans_of(text, privacy.fitted())
+    assert [(s["kind"], text[s["start"]:s["end"]]) for s in found] == ([("secret", secret)] if secret else [])
+
+
+def test_field_finds_secrets_without_digits():
+    cases = [(text, start, end) for text, (start, end, kind) in privacy._examples(2000, random.Random(5))
+             if kind == "secret" and not re.search("[0-9@]", text[start:end])]
+    right = sum(("secret", start, end) in privacy.field_spans(text, privacy.fitted()) for text, start, end in cases)
+    assert len(cases) > 50 and right >= 0.9 * len(cases)
+
+
 def test_odd_rows_and_masking(spark):
     rows = [(1, None), (2, ""), (3, "mail a@b.org or +49 30 1234567, é 10.0.0.1"), (3, "mail a@b.org or +49 30 1234567, é 10.0.0.1"), (4, "no data"), (5, "x " * 200_000 + "a@b.org")]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("spans", F.lit("clash"))
