@@ -1,8 +1,8 @@
 """Suggesting a base tariff code for SKU lines delivered without one.
 
 The model is a back-off lookup learned from the lines that carry a code: the most
-frequent code of the line's style; failing that, of its vendor and category; then
-of its vendor; then overall. Each level is one aggregate and one equi-join, so
+frequent code of the line's style; failing that, of its product name; then of its
+vendor and category; then of its vendor; then overall. Each level is one aggregate and one equi-join, so
 training and scoring scale with the data and never pair rows with each other.
 Quality is measured on a held-out fifth of the labelled lines, chosen by a hash
 of the row, with a model learned from the other four fifths.
@@ -18,17 +18,18 @@ from ..config import ClaimConfig, DEFAULT
 from ..functions import keys as K
 from ..functions.ordering import first_row
 
-LEVELS = [["style"], ["vendor", "category"], ["vendor"]]
+LEVELS = [["style"], ["product"], ["vendor", "category"], ["vendor"]]
 HOLDOUT = 5
 
 
 def features(sku_lines: DataFrame) -> DataFrame:
-    """Style, vendor and category of each SKU line, normalised."""
+    """Style, product name, vendor and category of each SKU line, normalised; a blank product name is NULL."""
     clean = F.replace(F.replace(F.col("sku"), F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))
     vendor = F.upper(F.trim(F.element_at(F.split(K.field(clean, ",", 1), "/"), -1)))
     return sku_lines.select(
         "*",
         K.strip_all(F.upper(F.trim(K.field(clean, ",", 3))), " ").alias("style"),
+        F.nullif(F.upper(F.trim(F.regexp_replace("product_name", r"\s+", " "))), F.lit("")).alias("product"),
         vendor.alias("vendor"),
         F.upper(F.trim(K.field(clean, ",", 2))).alias("category"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dutytrace.functions.ranking import dense_rank, row_number_within
 from dutytrace.functions.scans import Running, running_within
-from dutytrace.operators import allocation, matching, reports as rep
+from dutytrace.operators import allocation, matching, reports as rep, suggest
 from dutytrace.plans import analytics, reports, stages
 
 
@@ -125,6 +125,15 @@ def test_hs_code_suggestion_quality(spark, data_root):
     assert all(r.suggested is not None and len(r.suggested) == 10 for r in out)
 
 
+def test_code_of_an_unknown_style_follows_its_product_name(spark):
+    known = [("a/ACME,DRESS,S1,Red", "Silk Scarf", "6214100000"), *[("a/ACME,DRESS,S2,Red", "Wool Dress", "6204410000")] * 3]
+    asked = [("a/ACME,DRESS,S9,Red", " silk  scarf"), ("a/ACME,DRESS,S2,Red", "Silk Scarf"), ("a/ACME,DRESS,S8,Red", " "), ("a/ACME,DRESS,S7,Red", None)]
+    train = suggest.features(spark.createDataFrame(known, "sku string, product_name string, code string"))
+    rows = suggest.features(spark.createDataFrame(asked, "sku string, product_name string"))
+    assert {r["style"]: r["suggested"] for r in suggest.predict(train, rows).collect()} == {
+        "S9": "6214100000", "S2": "6204410000", "S8": "6204410000", "S7": "6204410000"}
+
+
 def test_approximate_answers_within_bounds(spark, data_root):
     source = f"{data_root}/sf0.01"
     est = {(r[0], r[1]): r[2] for r in reports.approx_distinct_exported_serials(spark, source).collect()}
