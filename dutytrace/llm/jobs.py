@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import shared_dir
-from . import archives, bpe, chat, language, mixing, near_duplicates, neighbours, pages, privacy, quality
-from .frames import read
+from . import archives, bpe, centroids, chat, language, mixing, near_duplicates, neighbours, pages, privacy, quality
+from .exact_copies import CopyIndex
+from .frames import read, scratch, stored
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -105,3 +106,18 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingle count and class of near duplicates."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, started at vectors that a hash of their ids picks."""
+    start = _hex(F.concat(F.lit("3:"), F.col("id").cast("string")))
+    found = centroids.cluster(read(spark, folder, "embeddings"), start)
+    return found.withColumn("centroid_sha256", _hex(F.array_join(F.col("centroid").cast("array<string>"), ","))).drop("centroid")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group of equal texts, for every document."""
+    with scratch(spark) as index:
+        copies = CopyIndex(spark, f"{folder.rstrip('/')}/documents.parquet", index)
+        copies.update()
+        return stored(copies.decisions().withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest"), "exact-copies")
