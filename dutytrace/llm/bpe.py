@@ -1,26 +1,28 @@
 """Byte-pair encoding through a tokenization automaton, and decoding by its labels.
 
 The merges of a vocabulary are compiled, in order, into a deterministic automaton
-whose arcs carry tokens. Merge number ``r`` of ``a`` and ``b`` adds one gadget: an
-arc labelled ``ab`` beside every path ``a`` then ``b``, and from then on no arc ``b``
-leaves a state that was entered by ``a``. An arc inherits what the gadget's parts
-allowed at that time, so whether token ``q`` may follow token ``p`` depends only on
-the merges that could still reach across their border. That answer is worked out once
-per pair and kept in the transition table. Every string is spelled by exactly one
-path, so a word is encoded by following table entries from its first symbol to its
-last, without replaying merges. Decoding writes out the labels of the arcs.
+whose arcs carry tokens. A state is the token read last, and all arcs that carry one token
+lead to the same state. It starts with arcs for single symbols everywhere. The gadget for
+the merge of ``a`` and ``b`` takes the arc ``b`` away from state ``a``, puts an arc ``ab``
+beside every arc ``a``, and gives the state behind it the arcs of state ``b``. Afterwards
+exactly one path spells each string, the one that merging would give. States with equal
+arcs, and tokens with equal places, share one row or column of the finished table.
+
+A word is encoded by following table entries from its first symbol to its last, without
+replaying merges. Decoding writes out the labels of the arcs.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import unicodedata
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import regex
 from pyspark.sql import DataFrame
@@ -46,21 +48,65 @@ def _byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+def _shared_rows(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of ``table``, and the number of its own for each row."""
+    known: dict[bytes, int] = {}
+    number = np.array([known.setdefault(row.tobytes(), len(known)) for row in table], np.int32)
+    return table[np.unique(number, return_index=True)[1]], number
+
+
+@dataclass(frozen=True)
+class Transitions:
+    """Which arcs each state has: a bit for each pair of a state's row and a token's column, by token id."""
+
+    bits: np.ndarray
+    row: np.ndarray
+    column: np.ndarray
+
+
+def compile_merges(tokens: dict[str, int], merges: list[tuple[str, str]], end: str) -> Transitions:
+    """Build the automaton gadget by gadget. A token that closes a word has a state without arcs."""
+    made = {a + b for a, b in merges}
+    if len(made) < len(merges):
+        raise ValueError("two merges make the same token")
+    place = {token: k for k, token in enumerate(x for x in tokens if x not in made)}
+    symbols = len(place)
+    for a, b in merges:
+        place[a + b] = len(place)
+    state = {token: k for k, token in enumerate(x for x in place if not (end and x.endswith(end)))}
+    # One row of bits per token, a bit for each state that has an arc with it.
+    arcs = np.zeros((len(place), -(-max(len(state), 1) // 8)), np.uint8)
+    first = np.arange(arcs.shape[1] * 8) < sum(x in state for x in list(place)[:symbols])
+    arcs[:symbols] = np.packbits(first, bitorder="little")
+    for n, (a, b) in enumerate(merges, symbols):
+        if b in state:
+            (old, old_bit), (new, new_bit) = divmod(state[b], 8), divmod(state[a + b], 8)
+            arcs[:n, new] |= (arcs[:n, old] >> old_bit & 1) << new_bit
+        at, bit = divmod(state[a], 8)
+        arcs[place[b], at] &= 255 - (1 << bit)
+        arcs[n] = arcs[place[a]]
+    by_token, column = _shared_rows(arcs)
+    by_state, row = _shared_rows(np.packbits(np.unpackbits(by_token, axis=1, bitorder="little").T[:len(state)], axis=1))
+    size = max(tokens.values(), default=-1) + 1
+    found = Transitions(by_state, np.full(size, -1, np.int32), np.zeros(size, np.int32))
+    found.column[[tokens[x] for x in place]] = column
+    found.row[[tokens[x] for x in state]] = row
+    return found
+
+
 class Automaton:
-    """States are the tokens read last; ``follows`` fills the table of their arcs.
+    """Follows the compiled transitions.
 
     ``spelling`` leads symbol by symbol to the tokens that a string may continue with:
     under ``""`` the one inside a word, under the end mark the one that closes it.
     """
 
-    def __init__(self, tokens: dict[str, int], merges: list[tuple[str, str]], end: str):
+    def __init__(self, tokens: dict[str, int], end: str, table: Transitions):
         self.end = end or "end"
-        self.merged: dict[tuple[int, int], int] = {}
-        self.parts: dict[int, tuple[int, int, int]] = {}
-        self.arcs: list[dict[int, bool]] = [{} for _ in range(max(tokens.values(), default=-1) + 1)]
+        self.bits = [row.tobytes() for row in table.bits]
+        self.row = table.row.tolist()
+        self.place = [(c >> 3, 128 >> (c & 7)) for c in table.column.tolist()]
         self.spelling: dict = {}
-        for rank, (a, b) in enumerate(merges):
-            self._add_gadget(tokens[a], tokens[b], tokens[a + b], rank)
         for token, i in tokens.items():
             closes = end and token.endswith(end)
             node = self.spelling
@@ -70,36 +116,14 @@ class Automaton:
             if not end:
                 node[self.end] = i
 
-    def _add_gadget(self, a: int, b: int, joined: int, rank: int) -> None:
-        if joined in self.parts:
-            raise ValueError(f"two merges make token {joined}")
-        self.merged[a, b] = rank
-        self.parts[joined] = (a, b, rank)
-
-    def _border(self, token: int, side: int) -> list[tuple[int, float]]:
-        """The tokens that stood at one border of ``token`` over time, each with the merge that ended it."""
-        found: list[tuple[int, float]] = [(token, math.inf)]
-        while token in self.parts:
-            rank = self.parts[token][2]
-            token = self.parts[token][side]
-            found.append((token, rank))
-        return found
-
-    def follows(self, p: int, q: int) -> bool:
-        # Where one rule fits twice in a row, the left place merges first.
-        known = self.arcs[p][q] = not any(
-            (rank := self.merged.get((x, y))) is not None and rank < x_end and rank <= y_end
-            for x, x_end in self._border(p, 1) for y, y_end in self._border(q, 0))
-        return known
-
     def encode(self, symbols: str) -> list[int]:
         """Ids along the path that spells ``symbols`` and the end mark."""
-        n, spelling, arcs, last = len(symbols), self.spelling, self.arcs, len(symbols) - 1
+        n, spelling, place, last = len(symbols), self.spelling, self.place, len(symbols) - 1
         state, start = [-1] * (n + 1), [0] * (n + 1)
         for j in range(n):
             if j and state[j] < 0:
                 continue
-            row, node = arcs[state[j]] if j else None, spelling
+            row, node = self.bits[self.row[state[j]]] if j else None, spelling
             for i in range(j, n):
                 node = node.get(symbols[i])
                 if node is None:
@@ -107,10 +131,9 @@ class Automaton:
                 token = node.get("" if i < last else self.end)
                 if token is None or state[i + 1] >= 0:
                     continue
-                if row is not None:
-                    allowed = row.get(token)
-                    if not (self.follows(state[j], token) if allowed is None else allowed):
-                        continue
+                at, bit = place[token]
+                if row is not None and not row[at] & bit:
+                    continue
                 state[i + 1], start[i + 1] = token, j
         if n and state[n] < 0:
             raise ValueError(f"the vocabulary can't spell {symbols!r}")
@@ -128,18 +151,18 @@ class Tokenizer:
     description's own pattern. Special tokens are recognised in the raw text first.
     """
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, table: Transitions):
         spec = json.loads(description)
         model = spec["model"]
         kinds = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
         if model["type"] != "BPE" or kinds != ["NFC", "Replace", "Lowercase"] or spec["decoder"]:
             raise ValueError("only lower-case word vocabularies without a decoder are supported")
-        merges = [tuple(x) if isinstance(x, list) else tuple(x.split(" ")) for x in model["merges"]]
-        self.automaton = Automaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
+        self.automaton = Automaton(model["vocab"], model["end_of_word_suffix"] or "", table)
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
-        self.labels = [""] * (max(chain(model["vocab"].values(), self.special.values()), default=-1) + 1)
+        labels = [""] * (max(chain(model["vocab"].values(), self.special.values()), default=-1) + 1)
         for token, i in chain(model["vocab"].items(), self.special.items()):
-            self.labels[i] = token
+            labels[i] = token
+        self.labels = pa.array(labels, pa.string())
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
@@ -148,6 +171,9 @@ class Tokenizer:
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of a piece without white space. Recent pieces are kept, in two generations of bounded size."""
+        ids = self._new.get(chunk)
+        if ids is not None:
+            return ids
         ids = self._old.get(chunk)
         if ids is None:
             symbols = _byte_symbols()
@@ -159,24 +185,45 @@ class Tokenizer:
             self._new[chunk] = ids
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
-        if not text:
-            return []
+    @staticmethod
+    def _plain(text: str) -> str:
+        # Letters are lowered one by one, so a final sigma gets no form of its own.
+        return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+    def _encode_rare(self, text: str) -> list[int]:
+        """Ids of a text that holds special tokens or control characters."""
         out: list[int] = []
-        pieces = self._special.split(text) if self._special and any(x in text for x in self.special) else [text]
-        for piece in pieces:
+        for piece in self._special.split(text) if self._special else [text]:
             if piece in self.special:
                 out.append(self.special[piece])
-                continue
-            # Letters are lowered one by one, so a final sigma gets no form of its own.
-            piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-            for chunk in _SPACE.split(piece) if _SEPARATORS.search(piece) else piece.split():
-                out += self._new.get(chunk) or self._chunk(chunk)
+            else:
+                for chunk in _SPACE.split(self._plain(piece)):
+                    out += self._chunk(chunk)
         return out
 
-    def decode(self, ids: list[int] | None) -> str:
-        labels = self.labels
-        return " ".join([labels[i] for i in ids or ()])
+    def encode(self, texts: list[str | None]) -> pa.Array:
+        """Ids of every text. Each distinct piece of all texts is encoded once."""
+        rare = {k: self._encode_rare(x) for k, x in enumerate(texts) if x and (_SEPARATORS.search(x) or any(s in x for s in self.special))}
+        words = pc.utf8_split_whitespace(pa.array([self._plain(x) if x and k not in rare else "" for k, x in enumerate(texts)], pa.string()))
+        flat = words.flatten().dictionary_encode()
+        known = [self._chunk(x) for x in flat.dictionary.to_pylist()]
+        sizes, which = np.array([len(x) for x in known], np.int64), flat.indices.to_numpy()
+        ids = np.fromiter(chain.from_iterable(known), np.int32, int(sizes.sum()))
+        begin, taken = np.cumsum(sizes) - sizes, sizes[which]
+        ends = np.concatenate([[0], np.cumsum(taken)])
+        if ends[-1] >= 2**31:
+            raise ValueError("a batch has over 2 billion tokens: lower spark.sql.execution.arrow.maxRecordsPerBatch")
+        out = ids[np.arange(ends[-1]) + np.repeat(begin[which] - ends[:-1], taken)]
+        ends = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        if rare:
+            rows = [np.array(rare[k], np.int32) if k in rare else out[ends[k]:ends[k + 1]] for k in range(len(texts))]
+            out, ends = np.concatenate(rows), np.cumsum([0, *map(len, rows)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(out, pa.int32()))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The labels of each row's ids, joined by spaces."""
+        labels = pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy() - ids.offsets[0].as_py(), pa.int32()), self.labels.take(ids.flatten()))
+        return pc.binary_join(labels, " ")
 
 
 _built: dict[int, Tokenizer] = {}
@@ -186,15 +233,22 @@ def _shared(description) -> Tokenizer:
     """The tokenizer of a broadcast description, built once per Python worker."""
     if description.value[0] not in _built:
         _built.clear()
-        _built[description.value[0]] = Tokenizer(description.value[1])
+        _built[description.value[0]] = Tokenizer(*description.value[1:])
     return _built[description.value[0]]
 
 
+@lru_cache(1)
+def _compiled(description: str) -> Transitions:
+    model = json.loads(description)["model"]
+    merges = [tuple(x) if isinstance(x, list) else tuple(x.split(" ")) for x in model["merges"]]
+    return compile_merges(model["vocab"], merges, model["end_of_word_suffix"] or "")
+
+
 def _describe(df: DataFrame, path: str):
-    """The description file, a few MB whatever the corpus, sent to every executor."""
+    """The description file and its automaton, some 20 MB whatever the corpus, sent to every executor."""
     fs, name = pafs.FileSystem.from_uri(path)
     text = fs.open_input_stream(name).read().decode()
-    return df.sparkSession.sparkContext.broadcast((hash(text), text))
+    return df.sparkSession.sparkContext.broadcast((hash(text), text, _compiled(text)))
 
 
 def encode(df: DataFrame, path: str, text: str = "text", ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
@@ -209,14 +263,7 @@ def encode(df: DataFrame, path: str, text: str = "text", ids: str = "ids", keep:
     def task():
         model = _shared(description)
 
-        def work(texts: pa.Array) -> list[pa.Array]:
-            rows = [np.array(model.encode(x), np.int32) for x in texts.to_pylist()]
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int64)
-            if ends[-1] >= 2**31:
-                raise ValueError("a batch has over 2 billion tokens: lower spark.sql.execution.arrow.maxRecordsPerBatch")
-            return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))]
-
-        return work
+        return lambda texts: [model.encode(texts.to_pylist())]
 
     return map_columns(df, [text], keep, [StructField(ids, ArrayType(IntegerType()))], task)
 
@@ -228,6 +275,6 @@ def decode(df: DataFrame, path: str, ids: str = "ids", text: str = "decoded", ke
 
     def task():
         model = _shared(description)
-        return lambda rows: [[model.decode(x.values.to_pylist() if x.is_valid else None) for x in rows]]
+        return lambda rows: [model.decode(rows.fill_null([]))]
 
     return map_columns(df, [ids], keep, [StructField(text, StringType())], task)

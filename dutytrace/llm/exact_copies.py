@@ -52,7 +52,7 @@ class CopyIndex:
 
     def __init__(self, spark: SparkSession, source: str, folder: str, id: str = "doc_id", text: str = "text",
                  digest: Callable[[Column], Column] = sha256):
-        self.spark, self.source, self.folder = spark, source, folder.rstrip("/")
+        self.spark, self.source, self.folder = spark, source.rstrip("/"), folder.rstrip("/")
         self.schema = spark.read.parquet(source).schema
         self.id, self.text, self.digest = id, text, digest
         self.kind = self.schema[id].dataType.simpleString()
@@ -65,7 +65,8 @@ class CopyIndex:
 
     def update(self) -> None:
         """Take in all files that arrived since the last call. A stopped call is finished by the next one."""
-        files = self.spark.readStream.schema(self.schema).parquet(self.source)
+        # Streams take a single file only by a pattern, here one that matches nothing else.
+        files = self.spark.readStream.schema(self.schema).parquet(f"{self.source[:-1]}[{self.source[-1]}]")
         rows = self._rows(files, self.digest(lower_ascii(self.text)).alias("digest"))
         self._run(rows.writeStream.format("parquet").option("path", f"{self.folder}/rows"), "rows")
 

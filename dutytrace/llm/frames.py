@@ -44,7 +44,7 @@ def stored(df: DataFrame, label: str, folder: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``most`` bytes, so that a worker's memory doesn't depend on how long texts are."""
     for batch in batches:
         rows = max(1, batch.num_rows * most // max(batch.nbytes, 1))

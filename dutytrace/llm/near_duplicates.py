@@ -20,13 +20,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
 from .frames import pieces, scratch, stored
 
 ORDER_BITS = 20
+TABLE_PARTS = 16
 FRAGMENTS = 16
 MARK_BITS = 23
 
@@ -108,18 +109,33 @@ def _bucket(grams: np.ndarray) -> np.ndarray:
 def _frequencies(docs: DataFrame, how: Similarity) -> np.ndarray:
     """How many n-grams fall in each of 2**ORDER_BITS hash buckets, over all documents.
 
-    Tasks count locally and the tables, 4 MB each whatever the corpus, are added in a tree.
+    Tasks count locally. Their tables are cut into parts, each of which is added up by one
+    task as it streams in, so only the total, 4 MB whatever the corpus, reaches the driver.
     """
     def count(batches):
         total = np.zeros(1 << ORDER_BITS, np.int64)
         for batch in pieces(batches):
             sets = [_bucket(x) for x in shingle_sets(batch.column(0), how.words)]
             total += np.bincount(np.concatenate([np.empty(0, np.int64), *sets]), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()], pa.binary())], names=["counts"])
+        yield parts(dict(enumerate(np.split(total, TABLE_PARTS))))
 
-    tables = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint32))
-    add = lambda a, b: np.minimum(a.astype(np.uint64) + b, 2**32 - 1).astype(np.uint32)
-    return tables.treeAggregate(np.zeros(1 << ORDER_BITS, np.uint32), add, add)
+    def add_up(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+        yield parts(sums)
+
+    def parts(tables: dict[int, np.ndarray]) -> pa.RecordBatch:
+        counts = [np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in tables.values()]
+        return pa.RecordBatch.from_arrays([pa.array(tables, pa.int32()), pa.array(counts, pa.binary())], names=["part", "counts"])
+
+    schema = "part int, counts binary"
+    tables = docs.select("text").mapInArrow(count, schema).repartition(TABLE_PARTS, "part").mapInArrow(add_up, schema).collect()
+    total = np.zeros((TABLE_PARTS, (1 << ORDER_BITS) // TABLE_PARTS), np.uint32)
+    for r in tables:
+        total[r["part"]] = np.frombuffer(r["counts"], np.uint32)
+    return total.ravel()
 
 
 def _described(docs: DataFrame, how: Similarity, folder: str) -> DataFrame:
@@ -222,42 +238,43 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", how
         return stored(found, "classes")
 
 
+def _possible(n: str, at: str, c_n: str, c_at: str, how: Similarity) -> Column:
+    """Whether two sets of sizes ``n`` and ``c_n`` can link if the first n-gram they share stands at ``at`` and ``c_at``."""
+    n, at, c_n, c_at = map(F.col, (n, at, c_n, c_at))
+    return F.least(n - at, c_n - c_at) >= how.required(n + c_n)
+
+
 def _classes(docs: DataFrame, how: Similarity, folder: str) -> DataFrame:
     sets = _described(docs, how, folder)
     holders = stored(sets.where("n > 0").groupBy("whole").agg(F.min("id").alias("id")), "holders", folder)
     heads = sets.select("whole", "n", "first", F.posexplode("prefix").alias("at", "gram"))
-    # An n-gram can't link anything if only one set has it among its first, or just two that can't be similar.
-    met = heads.groupBy("gram").agg(F.count("*").alias("rows"), F.min("whole").alias("low"), F.max("whole").alias("high"), F.min("n").alias("least"),
-                                    F.sum("n").alias("total"), F.min(F.col("n") - F.col("at")).alias("left"))
-    enough = F.least("least", "left") >= how.required(F.col("total"))
-    met = met.where((F.col("low") < F.col("high")) & ((F.col("rows") > 2) | enough)).select("gram")
-    heads = stored(heads.join(met, "gram").distinct(), "heads", folder)
-
-    def possible(a: str, b: str) -> Column:
-        na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
-        left = F.least(na - F.col(f"{a}.at"), nb - F.col(f"{b}.at"))
-        return (left >= how.required(na + nb)) & (F.least(na, nb) >= how.required(na + nb))
-
-    def pairs(left: DataFrame, right: DataFrame, extra: Column) -> DataFrame:
-        met = left.alias("l").join(right.alias("r"), (F.col("l.gram") == F.col("r.gram")) & extra & possible("l", "r"))
-        swap = F.col("l.whole") > F.col("r.whole")
-        side = lambda c, first: F.when(swap == F.lit(first), F.col(f"r.{c}")).otherwise(F.col(f"l.{c}"))
-        return met.select(side("whole", True).alias("a"), side("whole", False).alias("b"),
-                          side("n", True).alias("na"), side("n", False).alias("nb")).distinct()
-
-    # The centre of a family is the member whose rarest n-gram is the most common.
-    central = heads.groupBy("gram").agg(F.max(F.struct("first", "whole", "n", "at")).alias("c")).select("gram", "c.*")
-    links = _linked(pairs(heads, central, F.col("l.whole") != F.col("r.whole")), docs, holders, how, folder)
+    # The centre of a family is the member whose rarest n-gram is the most common. It comes first, so one pass over
+    # the sorted rows of an n-gram pairs each member with it and drops n-grams that can't link anything.
+    w = Window.partitionBy("gram").orderBy(F.desc("first"), F.desc("whole"))
+    met = heads.select("*", F.first(F.struct("whole", "n", "at")).over(w).alias("c"), F.lag("whole").over(w).alias("before"),
+                       F.lead("whole").over(w).alias("after"), F.row_number().over(w).alias("k"))
+    met = met.where((F.col("whole") != F.col("c.whole")) & (F.col("whole") != F.col("before"))
+                    & ((F.col("k") > 2) | F.col("after").isNotNull() | _possible("n", "at", "c.n", "c.at", how)))
+    met = stored(met.select("gram", "whole", "n", "at", F.col("c.whole").alias("c_whole"), F.col("c.n").alias("c_n"), F.col("c.at").alias("c_at")), "met", folder)
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        """Distinct pairs of sets, each in one order, from rows of two sets that share an n-gram."""
+        ahead = F.col("whole") < F.col("c_whole")
+        ends = lambda name, x, y: (F.when(ahead, F.col(x)).otherwise(F.col(y))).alias(name)
+        return rows.where(_possible("n", "at", "c_n", "c_at", how)).select(
+            ends("a", "whole", "c_whole"), ends("b", "c_whole", "whole"), ends("na", "n", "c_n"), ends("nb", "c_n", "n")).distinct()
+
+    links = _linked(pairs(met), docs, holders, how, folder)
     groups = connected_components(links, folder=folder)
-    placed = heads.join(groups, heads["whole"] == groups["node"], "left").select(
-        heads["*"], F.coalesce("component", "whole").alias("component"))
-    placed = stored(placed, "placed", folder)
-    main = central.select("gram", "whole").join(placed.select("gram", "whole", "component"), ["gram", "whole"]).select(
-        "gram", F.col("component").alias("main"))
+    for side in ("", "c_"):
+        known = groups.select(F.col("node").alias(f"{side}whole"), F.col("component").alias(f"{side}known"))
+        met = met.join(known, f"{side}whole", "left").withColumn(f"{side}component", F.coalesce(f"{side}known", f"{side}whole")).drop(f"{side}known")
+    met = stored(met, "placed", folder)
     # Each pair across components has a member outside the centre's component.
-    outside = placed.join(main, "gram").where("component <> main").drop("main")
-    apart = F.col("l.component") != F.col("r.component")
-    links = links.union(_linked(pairs(outside, placed, apart), docs, holders, how, folder))
+    outside = met.where("component <> c_component").select("gram", "whole", "n", "at", "component")
+    members = met.select("gram", "whole", "n", "at", "component").union(met.select("gram", "c_whole", "c_n", "c_at", "c_component").distinct())
+    members = members.toDF("gram", "c_whole", "c_n", "c_at", "c_component")
+    links = links.union(_linked(pairs(outside.join(members, "gram").where("component <> c_component")), docs, holders, how, folder))
     groups = connected_components(links, folder=folder)
     known = sets.join(groups, sets["whole"] == groups["node"], "left").select(
         "id", "n", F.when(F.col("n") > 0, F.coalesce("component", "whole")).alias("component"))
