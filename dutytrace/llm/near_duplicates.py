@@ -29,6 +29,7 @@ from .frames import pieces, scratch, stored
 ORDER_BITS = 20
 TABLE_PARTS = 16
 FRAGMENTS = 16
+FIRST_FRAGMENTS = 4
 MARK_BITS = 23
 
 
@@ -186,8 +187,8 @@ def _marked(wanted: DataFrame):
     return choose
 
 
-def _segments(docs: DataFrame, wanted: DataFrame, how: Similarity, folder: str) -> DataFrame:
-    """The n-grams of the ``wanted`` documents by fragment of the global order."""
+def _segments(docs: DataFrame, wanted: DataFrame, fragments: range, how: Similarity, folder: str) -> DataFrame:
+    """The n-grams of the ``wanted`` documents in each of ``fragments`` of the global order, empty ones included."""
     choose = _marked(wanted)
 
     def cut(batches):
@@ -195,11 +196,10 @@ def _segments(docs: DataFrame, wanted: DataFrame, how: Similarity, folder: str)
             ids, part, grams = [], [], []
             for key, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), how.words)):
                 borders = np.searchsorted(found >> np.uint64(60), np.arange(FRAGMENTS + 1))
-                for f in range(FRAGMENTS):
-                    if borders[f] < borders[f + 1]:
-                        ids.append(key)
-                        part.append(f)
-                        grams.append(found[borders[f]:borders[f + 1]].view(np.int64))
+                for f in fragments:
+                    ids.append(key)
+                    part.append(f)
+                    grams.append(found[borders[f]:borders[f + 1]].view(np.int64))
             ends = np.cumsum([0, *map(len, grams)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(part, pa.int32()),
@@ -212,18 +212,25 @@ def _segments(docs: DataFrame, wanted: DataFrame, how: Similarity, folder: str)
 def _linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame, how: Similarity, folder: str) -> DataFrame:
     """Those of ``pairs`` (a, b, na, nb) that reach the threshold: overlaps counted per fragment and summed.
 
-    ``holders`` names one document for each set, so texts needn't be moved to the pairs.
+    After the first fragments a pair is dropped if it would miss the threshold even with
+    all that is left in common. ``holders`` names one document for each set, so texts
+    needn't be moved to the pairs.
     """
     for side in ("a", "b"):
         pairs = pairs.join(holders.select(F.col("whole").alias(side), F.col("id").alias(f"{side}_id")), side)
-    pairs = stored(pairs, "pairs", folder)
-    with scratch(docs.sparkSession) as short_lived:
-        segments = _segments(docs, pairs.select(F.col("a_id").alias("id")).union(pairs.select("b_id")), how, short_lived)
-        left = segments.select(F.col("id").alias("a_id"), "fragment", F.col("grams").alias("x"))
-        right = segments.select(F.col("id").alias("b_id"), "fragment", F.col("grams").alias("y"))
-        overlap = (pairs.join(left, "a_id").join(right, ["b_id", "fragment"])
-                   .groupBy("a", "b", "na", "nb").agg(F.sum(F.size(F.array_intersect("x", "y"))).alias("shared")))
-        return stored(overlap.where(F.col("shared") >= how.required(F.col("na") + F.col("nb"))).select("a", "b"), "linked", folder)
+    pairs = stored(pairs.select("*", F.lit(0).cast("long").alias("shared"), F.col("na").alias("a_left"), F.col("nb").alias("b_left")), "pairs", folder)
+    for fragments in (range(FIRST_FRAGMENTS), range(FIRST_FRAGMENTS, FRAGMENTS)):
+        with scratch(docs.sparkSession) as short_lived:
+            segments = _segments(docs, pairs.select(F.col("a_id").alias("id")).union(pairs.select("b_id")), fragments, how, short_lived)
+            left = segments.select(F.col("id").alias("a_id"), "fragment", F.col("grams").alias("x"))
+            right = segments.select(F.col("id").alias("b_id"), "fragment", F.col("grams").alias("y"))
+            counted = pairs.join(left, "a_id").join(right, ["b_id", "fragment"]).groupBy(*pairs.columns).agg(
+                F.sum(F.size(F.array_intersect("x", "y"))).alias("s"), F.sum(F.size("x")).alias("x"), F.sum(F.size("y")).alias("y"))
+            counted = counted.select("a", "b", "na", "nb", "a_id", "b_id", (F.col("shared") + F.col("s")).alias("shared"),
+                                     (F.col("a_left") - F.col("x")).alias("a_left"), (F.col("b_left") - F.col("y")).alias("b_left"))
+            enough = F.col("shared") + F.least("a_left", "b_left") >= how.required(F.col("na") + F.col("nb"))
+            pairs = stored(counted.where(enough), "linked", folder)
+    return pairs.select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", how: Similarity = Similarity()) -> DataFrame:
