@@ -79,15 +79,15 @@ def hs_code_part(hs_code_parsed: str | Column, n: int) -> Column:
 
 
 def sku_style(sku: str | Column = "sku") -> Column:
-    """Style-and-colour code from SKU text: comma field 3 without spaces, then field 4
-    without hyphens, upper-cased, with carriage returns and spaces removed.
+    """Style-and-colour code from SKU text: comma field 3, then field 4 without hyphens,
+    upper-cased, with spaces, line feeds and carriage returns removed.
 
     Example: ``x,y, MCK16-F21 ,Caramel-Brown`` gives ``MCK16-F21CARAMELBROWN``.
     """
-    style = strip_all(F.trim(field(sku, ",", 3)), " ")
-    colour = strip_all(F.trim(field(sku, ",", 4)), "-")
-    code = strip_all(F.upper(F.concat(style, colour)), "\r")
-    return F.trim(strip_all(code, " "))
+    code = F.concat(field(sku, ",", 3), strip_all(field(sku, ",", 4), "-"))
+    for space in (" ", "\n", "\r"):
+        code = strip_all(code, space)
+    return F.upper(code)
 
 
 def po_style(factory_style: str | Column, item_style: str | Column,

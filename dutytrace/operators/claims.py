@@ -10,7 +10,7 @@ code test can also let a blocked entry through (``blocked_entry_claims``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -44,9 +44,48 @@ def latest_imports(import_history: DataFrame, eligible_history: DataFrame) -> Da
     return picked.select("_pick.row.*")
 
 
-def pull_date(cfg: ClaimConfig):
-    """Calendar date of ``as_of`` in the report time zone."""
-    instant = F.lit(cfg.pull_instant).cast("timestamp_ntz")
+def delivery_picks(imports: DataFrame) -> DataFrame:
+    """Per delivery, master PO, style and tariff code: the import line that would be the latest.
+
+    ``delivered`` is the first day of the delivery's quarter. Picks of several deliveries
+    combine to that of all of them, so the history itself needn't be read again.
+    """
+    rows = imports.where("hs_code is not null").withColumn("alliancestylecode", K.strip_all("alliancestylecode", " "))
+    picked = rows.groupBy(F.trunc("entry_date", "quarter").alias("delivered"), "po_numbers", "alliancestylecode", "hs_code").agg(
+        first_row(LATEST_IMPORT_ORDER, LATEST_IMPORT_COLUMNS, _TYPES).alias("_pick"))
+    return picked.select("delivered", "_pick.row.*")
+
+
+def current_imports(picks: DataFrame, eligible_history: DataFrame) -> DataFrame:
+    """The latest import of every master PO and style over time, one row per change.
+
+    A line counts from the quarter ``since`` on, when it has been delivered and its tariff
+    code has been seen on an eligible import, and is current until ``until`` (NULL: still).
+    ``previous`` is the line it replaces. A PO and style has at most one row per quarter.
+    """
+    codes = eligible_history.groupBy("hs_code").agg(F.min(F.trunc("entry_date", "quarter")).alias("_seen"))
+    known = picks.join(codes, "hs_code").withColumn("since", F.greatest("delivered", "_seen"))
+    best = known.groupBy("po_numbers", "alliancestylecode", "since").agg(
+        first_row(LATEST_IMPORT_ORDER, LATEST_IMPORT_COLUMNS, _TYPES).alias("_pick"))
+    w = Window.partitionBy("po_numbers", "alliancestylecode").orderBy("since")
+    best = best.select("po_numbers", "alliancestylecode", "since", F.min("_pick").over(w)["row"].alias("row"))
+    before = F.lag("row").over(w)
+    changed = best.withColumn("previous", before).where(F.col("previous").isNull() | ~F.col("row").eqNullSafe(F.col("previous")))
+    return changed.select("since", F.lead("since").over(w).alias("until"), "previous", "row.*")
+
+
+def import_changes(current: DataFrame) -> DataFrame:
+    """The log of ``current_imports``: each quarter's new or replaced imports by master PO and style."""
+    same = [F.col(c).eqNullSafe(F.col(f"previous.{c}")) for c in ("entry_no", "import_date", "hs_code", "hs_code2")]
+    return current.where(F.col("previous").isNull() | ~(same[0] & same[1] & same[2] & same[3])).select(
+        F.col("since").alias("quarter"), "po_numbers", "alliancestylecode", "entry_no", "import_date", "hs_code", "hs_code2",
+        F.col("previous.entry_no").alias("previous_entry_no"))
+
+
+def pull_date(cfg: ClaimConfig, quarter: Column | None = None):
+    """Calendar date of ``as_of`` in the report time zone; unset, it is the end of the period or of ``quarter``."""
+    instant = F.lit(cfg.pull_instant) if quarter is None or cfg.as_of else F.add_months(quarter, 3)
+    instant = instant.cast("timestamp_ntz")
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(cfg.report_timezone), instant))
 
 
@@ -60,10 +99,25 @@ def claim_lines(exports: DataFrame, latest: DataFrame, cfg: ClaimConfig = DEFAUL
                       & in_period("exportdate", cfg.period)
                       & F.col("customercountrycode").isin(list(cfg.destinations))).alias("e")
     i = latest.alias("i")
-    j = e.join(i, (F.col("e.masterfponum") == F.col("i.po_numbers"))
-               & (F.col("e.alliancestylecode") == F.col("i.alliancestylecode")), "inner")
-    return j.select(
-        pull_date(cfg).alias("pull_date"),
+    return e.join(i, _same_goods(), "inner").select(*_layout(cfg, pull_date(cfg)))
+
+
+def claims_by_quarter(exports: DataFrame, current: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
+    """Claim lines of every quarter, each against the imports current at its end (``current_imports``)."""
+    quarter = F.col("e.quarter")
+    at_end = (F.col("i.since") <= quarter) & (F.col("i.until").isNull() | (F.col("i.until") > quarter))
+    return exports.alias("e").join(current.alias("i"), _same_goods() & at_end, "inner").select(
+        quarter.alias("quarter"), *_layout(cfg, pull_date(cfg, quarter)))
+
+
+def _same_goods() -> Column:
+    return ((F.col("e.masterfponum") == F.col("i.po_numbers"))
+            & (F.col("e.alliancestylecode") == F.col("i.alliancestylecode")))
+
+
+def _layout(cfg: ClaimConfig, pulled: Column) -> list[Column | str]:
+    return [
+        pulled.alias("pull_date"),
         F.col("e.sitename").alias("exporter"), "e.exportdate",
         F.lit(cfg.carrier).alias("carrier"), "e.trackingnumber",
         F.col("e.customercountrycode").alias("destination"), "e.productcode", "e.invoice",
@@ -72,4 +126,4 @@ def claim_lines(exports: DataFrame, latest: DataFrame, cfg: ClaimConfig = DEFAUL
         F.col("e.productname").alias("description"), "e.exportprice", "i.unit_1", "i.entry_no",
         F.lit(0).cast("int").alias("substituted"), "e.alliancestylecode", "i.import_date",
         F.col("i.description").alias("importdescription"), "e.deliverydate",
-    )
+    ]

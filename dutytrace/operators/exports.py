@@ -11,7 +11,9 @@ rows over a range-partitioned sort for the same reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -138,14 +140,53 @@ def latest_shipments(facts: DataFrame) -> DataFrame:
 
 def qualifying_latest(facts: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
     """Serials whose latest shipment is a shipped export to a destination in the period."""
-    latest = latest_shipments(facts)
-    return latest.where(
-        (F.col("us") == 0)
-        & (F.col("sstatus") == cfg.shipped_status)
-        & F.col("customercountrycode").isin(list(cfg.destinations))
-        & (F.col("isportfolio") == 1)
-        & in_period("exportdate", cfg.period)
-    )
+    return latest_shipments(facts).where(_qualifies(cfg) & in_period("exportdate", cfg.period))
+
+
+def _qualifies(cfg: ClaimConfig):
+    return ((F.col("us") == 0)
+            & (F.col("sstatus") == cfg.shipped_status)
+            & F.col("customercountrycode").isin(list(cfg.destinations))
+            & (F.col("isportfolio") == 1))
+
+
+def serial_quarters(enriched: DataFrame) -> DataFrame:
+    """One row per serial and quarter of dispatch: where the unit stood when the quarter ended.
+
+    Columns: ``serialnumber_join``, ``dispatched`` (first day of the quarter), ``latest``
+    (struct of the quarter's latest row), ``first_dispatch`` (the quarter's earliest),
+    ``next_quarter`` and ``next_dispatch`` (of the unit's next quarter with a shipment), and
+    the first-shipment facts of ``serial_facts``. Rows are aggregated before the window, so
+    a serial has at most one row per quarter in it, however often it was shipped.
+    """
+    states = enriched.groupBy("serialnumber_join", F.trunc("dispatchdate", "quarter").alias("dispatched")).agg(
+        first_row(LATEST_ORDER, ENRICHED, ENRICHED_TYPES).alias("_latest"),
+        first_row(EARLIEST_ORDER, ENRICHED, ENRICHED_TYPES).alias("_first"),
+        F.min("rdate").alias("first_dispatch"),
+        F.min(F.when(_foreign(), F.col("rdate"))).alias("_foreign"))
+    w = Window.partitionBy("serialnumber_join").orderBy("dispatched")
+    every = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return states.select(
+        "serialnumber_join", "dispatched", F.col("_latest.row").alias("latest"), "first_dispatch",
+        F.lead("dispatched").over(w).alias("next_quarter"), F.lead("first_dispatch").over(w).alias("next_dispatch"),
+        F.first("_first").over(every)["row"]["us"].alias("firstshipmentcountry_us"),
+        F.min("_foreign").over(every).alias("firstintlshipmentdate"))
+
+
+def exports_by_quarter(states: DataFrame, inventory_items: DataFrame, po_items: DataFrame,
+                       factory_pos: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
+    """``eligible_exports`` of every quarter, each from the shipments known when it ended.
+
+    ``states`` comes from ``serial_quarters``; ``quarter`` is added. A unit that was shipped
+    again later keeps its earlier export. A unit dispatched on a quarter's last day is
+    exported in the next quarter, unless it is dispatched again by then. The unit's first
+    shipments are no later than the export, so they are known too.
+    """
+    quarter = F.trunc("latest.exportdate", "quarter")
+    known = states.where((quarter == F.col("dispatched")) | F.col("next_quarter").isNull() | (F.col("next_quarter") > quarter))
+    candidates = known.select("latest.*", F.lit(1).alias("rn"), "firstshipmentcountry_us", "firstintlshipmentdate",
+                              quarter.alias("quarter")).where(_qualifies(cfg))
+    return with_provenance(candidates, inventory_items, po_items, factory_pos, cfg, extra=["quarter"])
 
 
 # ---------------------------------------------------------------- provenance
@@ -205,13 +246,18 @@ def eligible_exports(enriched: DataFrame, inventory_items: DataFrame, po_items:
 
 def eligible_from_facts(facts: DataFrame, inventory_items: DataFrame, po_items: DataFrame,
                         factory_pos: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
-    """``eligible_exports`` from per-serial facts (``serial_facts`` or a stream's state).
+    """``eligible_exports`` from per-serial facts (``serial_facts`` or a stream's state)."""
+    return with_provenance(qualifying_latest(facts, cfg), inventory_items, po_items, factory_pos, cfg)
+
 
-    Provenance is traced only for the candidate serials (a semi join that Spark
+def with_provenance(cand: DataFrame, inventory_items: DataFrame, po_items: DataFrame, factory_pos: DataFrame,
+                    cfg: ClaimConfig = DEFAULT, extra: Sequence[str] = ()) -> DataFrame:
+    """Candidate exports with their purchase orders, without units that were held too long before they left.
+
+    ``extra`` columns of ``cand`` are kept at the end. Provenance is traced only for the candidate serials (a semi join that Spark
     broadcasts when the candidates are few), which is equivalent to tracing every
     received unit and keeping the matches.
     """
-    cand = qualifying_latest(facts, cfg)
     keys = cand.select("serialnumber_join")
     inv = inventory_items.join(
         keys, inventory_items["serialnumber"].cast("string") == keys["serialnumber_join"], "left_semi")
@@ -227,5 +273,30 @@ def eligible_from_facts(facts: DataFrame, inventory_items: DataFrame, po_items:
         "pv.ponum", "pv.fponum", "pv.masterfponum", "pv.receivedate",
         F.when(F.col("e.isportfolio") == 1, F.col("pv.alliancestylecode")).otherwise(F.lit(""))
         .alias("alliancestylecode"),
+        *[F.col(f"e.{c}") for c in extra],
     )
     return out.distinct()
+
+
+# ---------------------------------------------------------------- outcomes
+
+def export_outcomes(history: DataFrame, provenance: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
+    """Every shipment to a claim country with the first rule that keeps it from being claimed, or ``eligible``.
+
+    ``history`` comes from ``serial_history``. A unit with several receipts is held too long
+    only if it was by each of them, so its latest one decides.
+    """
+    received = provenance.groupBy(F.col("serialnumber").alias("unit")).agg(F.max("receivedate").alias("received"))
+    rows = history.where(F.col("customercountrycode").isin(list(cfg.destinations)))
+    rows = rows.join(received, F.col("serialnumber_join") == F.col("unit"), "left")
+    fails = lambda test: ~F.coalesce(test, F.lit(False))
+    held = F.datediff(F.to_date("firstintlshipmentdate"), F.to_date("received"))
+    outcome = (F.when(F.col("rn") > 1, "superseded")
+               .when(fails(F.col("sstatus") == cfg.shipped_status), "not_shipped")
+               .when(fails(F.col("us") == 0), "not_foreign")
+               .when(fails(F.col("isportfolio") == 1), "not_portfolio")
+               .when(F.col("firstshipmentcountry_us") == 0, "eligible")
+               .when(F.col("received").isNull(), "no_receipt")
+               .when(held > cfg.max_days_to_first_export, "held_too_long")
+               .otherwise("eligible"))
+    return rows.select("serialnumber", "exportdate", "customercountrycode", "productcode", "ssales", outcome.alias("outcome"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..config import ClaimConfig, DEFAULT
 from ..functions import keys as K
+from ..sources.tables import with_row_id
 from .common import in_period
 
 
@@ -290,3 +291,34 @@ def import_report(history: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
     return (history.where(in_period("entry_date", cfg.period))
             .orderBy(F.col("entry_date").asc_nulls_last(), F.col("entry_no").asc_nulls_last(),
                      F.col("line").try_cast("int").asc_nulls_last()))
+
+
+# ---------------------------------------------------------------- quarterly deliveries
+
+def _of_delivery(df: DataFrame, entry: str, date: str) -> DataFrame:
+    """Dated rows with the quarter they are delivered in put before their entry number, so joins by entry stay within a delivery."""
+    return df.where(F.col(date).isNotNull()).withColumn(
+        entry, F.concat(F.trunc(date, "quarter").cast("string"), F.lit("|"), F.col(entry)))
+
+
+def delivered_imports(entry_lines: DataFrame, sku_lines: DataFrame, po_items: DataFrame, factory_pos: DataFrame,
+                      cfg: ClaimConfig = DEFAULT) -> DataFrame:
+    """``imports_final`` of every quarterly delivery, in one pass.
+
+    A delivery holds the entry lines of one quarter by entry date and the SKU lines
+    cleared in it. Each sees nothing of the others; rows without a date never arrive.
+    """
+    skus = sku_map(with_row_id(_of_delivery(sku_lines, "entry_number", "cleared_customs_date")), po_items, factory_pos, cfg)
+    rows = imports_final(_of_delivery(entry_lines, "entry_no", "entry_date"), skus, cfg)
+    return rows.withColumn("entry_no", F.substr("entry_no", F.lit(len("2023-04-01|") + 1)))
+
+
+def eligible_deliveries(imports: DataFrame, sku_lines: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
+    """``eligible_imports`` of every delivery. A blocked line without entry number empties its own quarter only."""
+    blocked = sku_lines.where(K.blocked_po("po_numbers", cfg.blocked_po_prefixes, cfg.blocked_po_substrings)).select(
+        F.trunc("cleared_customs_date", "quarter").alias("_quarter"), F.col("entry_number").alias("_entry")).distinct()
+    quarters = blocked.groupBy(F.col("_quarter").alias("_of")).agg(F.max(F.col("_entry").isNull()).alias("_unknown"))
+    rows = imports.withColumn("_q", F.trunc("entry_date", "quarter"))
+    rows = rows.join(blocked, (F.col("_q") == F.col("_quarter")) & (F.col("entry_no") == F.col("_entry")), "left_anti")
+    rows = rows.join(quarters, F.col("_q") == F.col("_of"), "left")
+    return rows.where(F.col("_unknown").isNull() | (~F.col("_unknown") & F.col("entry_no").isNotNull())).select(*imports.columns)

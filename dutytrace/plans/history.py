@@ -8,7 +8,9 @@ after a stop, leaves the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,28 +27,33 @@ from .claim_run import ClaimRun
 log = logging.getLogger(__name__)
 
 
-def _history(run: ClaimRun, name: str) -> PartitionedTable:
+# Every job that keeps a history in a workspace uses these two.
+IMPORT_HISTORY = "import_history"
+ELIGIBLE_HISTORY = "eligible_import_history"
+
+
+def import_table(run: ClaimRun, name: str) -> PartitionedTable:
     return PartitionedTable(run.spark, run.ws.path(name), schemas.IMPORTS_FINAL, "entry_date", "entry_quarter")
 
 
 def refresh_import_history(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFAULT,
-                           workspace: str | None = None, history: str = "eligible_import_history") -> DataFrame:
+                           workspace: str | None = None) -> DataFrame:
     """Swap the period's rows of the eligible import history for this run's rows.
 
     The history is created empty if absent and stored partitioned by entry quarter;
     rows outside the period (and rows without an entry date) are kept.
     """
     run = ClaimRun(spark, source_dir, cfg, workspace)
-    table = _history(run, history)
+    table = import_table(run, ELIGIBLE_HISTORY)
     table.replace_period(run.eligible_imports, cfg.period.start, cfg.period.end)
     return table.read()
 
 
 def import_report(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFAULT,
-                  workspace: str | None = None, history: str = "eligible_import_history") -> DataFrame:
+                  workspace: str | None = None) -> DataFrame:
     """The period's eligible import history in report order, also written as a file folder."""
     run = ClaimRun(spark, source_dir, cfg, workspace)
-    table = _history(run, history)
+    table = import_table(run, ELIGIBLE_HISTORY)
     table.replace_period(run.eligible_imports, cfg.period.start, cfg.period.end)
     pruned = table.read_partitioned().where(F.col("entry_quarter").isin(cfg.period.quarters()))
     report = imp.import_report(pruned.select(*schemas.names(schemas.IMPORTS_FINAL)), cfg)
@@ -60,14 +67,17 @@ def quarterly_claim_run(spark: SparkSession, source_dir: str, cfg: ClaimConfig =
 
     Stages both delivered files, writes the SKU map and the imports, refreshes the
     period in the eligible import history, writes the eligible exports and the
-    claim lines, and extracts the import report and the claim file. The claim uses
-    ``imports_final`` as the import history and the refreshed eligible history.
+    claim lines, and extracts the import report and the claim file. In a workspace with
+    earlier runs, the delivered imports join the import history, replacing the entry
+    quarters they hold, and exports can match imports of any earlier delivery.
     """
     run = ClaimRun(spark, source_dir, cfg, workspace, stage_entries=True)
-    table = _history(run, "history/eligible_import_history")
+    table = import_table(run, ELIGIBLE_HISTORY)
     table.replace_period(run.eligible_imports, cfg.period.start, cfg.period.end)
     eligible_history = table.read()
-    claims = run.claim_lines(run.imports_final, eligible_history)
+    imports = import_table(run, IMPORT_HISTORY)
+    imports.write_all(run.imports_final, [])
+    claims = run.claim_lines(imports.read(), eligible_history)
     pruned = table.read_partitioned().where(F.col("entry_quarter").isin(cfg.period.quarters()))
     run.extract(imp.import_report(pruned.select(*schemas.names(schemas.IMPORTS_FINAL)), cfg),
                 f"import_report_{cfg.period.key}")
@@ -89,21 +99,33 @@ def _entry_quarters(src: SourceTables) -> list[dt.date]:
 
 
 def import_history_backfill(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFAULT,
-                            workspace: str | None = None,
-                            history: str = "backfill/eligible_import_history") -> DataFrame:
+                            workspace: str | None = None) -> DataFrame:
     """The eligible import history of every quarter from the first entry to the last.
 
     Blocking does not depend on the period, so all quarters come from one pass and
     are written with one partitioned write; each quarter is replaced whole, and a
     quarter left without rows is emptied.
     """
-    run = ClaimRun(spark, source_dir, cfg, workspace)
-    table = _history(run, history)
-    rows = imp.eligible_imports_all(run.imports_final, run.src.sku_lines, cfg)
+    return _backfilled(ClaimRun(spark, source_dir, cfg, workspace))
+
+
+def _backfilled(run: ClaimRun) -> DataFrame:
+    table = import_table(run, ELIGIBLE_HISTORY)
+    rows = imp.eligible_imports_all(run.imports_final, run.src.sku_lines, run.cfg)
     table.write_all(rows, _entry_quarters(run.src))
     return table.read()
 
 
+def _inputs(run: ClaimRun) -> str:
+    """A name for the run's parameters and the present state of its source files."""
+    files = None
+    for name in schemas.SOURCES:
+        found = run.src.table(name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = found if files is None else files.union(found)
+    state = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    return hashlib.sha256(f"{run.cfg} {state}".encode()).hexdigest()[:16]
+
+
 BACKFILL_START = dt.date(2020, 4, 1)
 BACKFILL_END = dt.date(2024, 1, 1)
 
@@ -117,24 +139,24 @@ def claim_backfill_quarters(spark: SparkSession, source_dir: str, cfg: ClaimConf
     latest imports against it, and the eligible exports of the whole span (a unit's
     latest shipment falls in one quarter only). Each quarter's claims are then
     written to their own partition of one table, and a progress table records the
-    finished quarters, so a restart continues with the unfinished ones. ``resume``
-    False recomputes every quarter.
+    finished quarters, so a restart in the same workspace continues with the unfinished
+    ones. Other parameters or changed source files start anew, as does ``resume`` False.
     """
     span = Period(start, end)
     wide = cfg.with_period(span)
-    from dataclasses import replace
     wide = replace(wide, as_of=wide.pull_instant if cfg.as_of is None else cfg.as_of)
     run = ClaimRun(spark, source_dir, wide, workspace)
-    claims_path = run.ws.path("backfill/claims")
-    progress = "backfill/claims_done"
+    folder = f"backfill/{_inputs(run)}"
+    claims_path, progress = run.ws.path(f"{folder}/claims"), f"{folder}/claims_done"
     done: set[dt.date] = set()
     if resume and run.ws.exists(progress):
         done = {r[0] for r in run.ws.read(progress, schema=None).select("quarter").distinct().collect()}
     todo = [q for q in span.quarters() if q not in done]
     if todo:
-        history = import_history_backfill(spark, source_dir, cfg, workspace)
-        latest = run.ws.replace(clm.latest_imports(run.imports_final, history), "backfill/latest_imports")
-        exports = run.eligible_exports
+        latest = run.ws.replace(clm.latest_imports(run.imports_final, _backfilled(run)), f"{folder}/latest_imports")
+        s = run.src
+        exports = run.ws.replace(exp.eligible_exports(run.enriched, s.inventory_items, s.po_items, s.factory_pos, wide),
+                                 f"{folder}/eligible_exports")
         for q in todo:
             qcfg = replace(wide, period=Period(q, Period.quarter(q.year, (q.month - 1) // 3 + 1).end))
             lines = clm.claim_lines(exports, latest, qcfg)

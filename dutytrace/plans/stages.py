@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..config import ClaimConfig, DEFAULT
+from ..functions import keys as K
 from ..operators import claims as clm
 from ..operators import exports as exp
 from ..operators import imports as imp
-from ..sources.tables import SourceTables
+from ..sources.store import Workspace
+from ..sources.tables import SourceTables, read_delivered_text
 from .claim_run import ClaimRun
 
 
@@ -23,6 +25,15 @@ def stage_sku_lines(spark: SparkSession, source_dir: str, workspace: str | None
     return ClaimRun(spark, source_dir, workspace=workspace).staged_sku_lines
 
 
+def sku_file_intake(spark: SparkSession, path: str, workspace: str) -> DataFrame:
+    """The broker's SKU detail from a delivered text file, staged with its cleaned PO numbers.
+
+    A blank PO field is recovered from the SKU text. The staging table replaces any earlier one.
+    """
+    rows = read_delivered_text(spark, path, schemas.SKU_LINES)
+    return Workspace(spark, workspace).replace(rows.withColumn("po_clean", K.sku_po()), "staging/sku_file")
+
+
 def stage_entry_lines(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
     """The customs entry report as a typed staging table with a stable row id."""
     return ClaimRun(spark, source_dir, workspace=workspace).staged_entry_lines
@@ -139,3 +150,8 @@ def match_factory_region(spark: SparkSession, source_dir: str, cfg: ClaimConfig
 def inventory_provenance(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFAULT) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return exp.inventory_provenance(t.inventory_items, t.po_items, t.factory_pos, cfg)
+
+
+def export_outcomes(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFAULT) -> DataFrame:
+    """Whether each shipment to a claim country can be claimed, or the first rule that excludes it."""
+    return exp.export_outcomes(serial_history(spark, source_dir, cfg), inventory_provenance(spark, source_dir, cfg), cfg)

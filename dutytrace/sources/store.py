@@ -12,6 +12,7 @@ import datetime as dt
 import logging
 import re
 import tempfile
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +53,13 @@ class Workspace:
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_root: str, root: str | None = None) -> "Workspace":
-        """Workspace of a job over the tables in ``source_root``; ``root`` overrides it."""
+        """Workspace of a job over the tables in ``source_root``.
+
+        Each run gets a folder of its own, so runs never touch each other's tables. Give
+        ``root`` to keep histories between runs, or to go on after a stop.
+        """
         if root is None:
-            root = f"{shared_dir(spark)}/dutytrace/{slug(source_root)}"
+            root = f"{shared_dir(spark)}/dutytrace/{slug(source_root)}-{uuid4().hex}"
         return cls(spark, root)
 
     def path(self, name: str) -> str:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from .. import schemas
 
@@ -41,6 +41,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     return reader.format(fmt).load(path)
 
 
+def read_delivered_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A delivered text file with a header, in which an empty field may be unquoted.
+
+    Such a file can't tell an empty text from a missing one: text columns get ``''``, numbers
+    and dates NULL. All other values arrive as they were written, outer spaces and line
+    breaks in quoted fields included.
+    """
+    options = {**CSV_OPTIONS, "nullValue": "", "lineSep": "\n"}
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    return rows.fillna("", [f.name for f in schema.fields if isinstance(f.dataType, StringType)])
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The eleven source tables under one folder, as ``<root>/<name>.parquet``."""
