@@ -33,7 +33,7 @@ from .frames import map_columns
 # str.split() also cuts at these four control characters, which are not white space.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
-_KEPT_WORDS = 50_000
+_KEPT_WORDS = 150_000
 
 
 @lru_cache(1)
@@ -48,6 +48,13 @@ def _byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+def _symbols(word: str) -> str:
+    if word.isascii() and word.isprintable():
+        return word  # these characters stand for themselves, and a word has no spaces
+    symbols = _byte_symbols()
+    return "".join([symbols[b] for b in word.encode()])
+
+
 def _shared_rows(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of ``table``, and the number of its own for each row."""
     known: dict[bytes, int] = {}
@@ -116,32 +123,45 @@ class Automaton:
             if not end:
                 node[self.end] = i
 
+    def _onward(self, symbols: str, at: int) -> list[tuple[int, int]]:
+        """Tokens that ``symbols`` may continue with from ``at``, each with its end, the longest last."""
+        node, last, found = self.spelling, len(symbols) - 1, []
+        for i in range(at, last + 1):
+            node = node.get(symbols[i])
+            if node is None:
+                break
+            token = node.get("" if i < last else self.end)
+            if token is not None:
+                found.append((i + 1, token))
+        return found
+
     def encode(self, symbols: str) -> list[int]:
-        """Ids along the path that spells ``symbols`` and the end mark."""
-        n, spelling, place, last = len(symbols), self.spelling, self.place, len(symbols) - 1
-        state, start = [-1] * (n + 1), [0] * (n + 1)
-        for j in range(n):
-            if j and state[j] < 0:
+        """Ids along the path that spells ``symbols`` and the end mark.
+
+        Long arcs are tried first. Only one path leads to each place in the string, so a
+        place without a way on is never tried twice.
+        """
+        n, path, rows, closed = len(symbols), [], [], set()
+        ways = [self._onward(symbols, 0)] if n else []
+        while ways:
+            row, (end, token) = rows[-1] if rows else None, ways[-1].pop() if ways[-1] else (0, -1)
+            if token < 0:
+                ways.pop()
+                if path:
+                    closed.add(path.pop()[0])
+                    rows.pop()
+                continue
+            at, bit = self.place[token]
+            if end in closed or row is not None and not row[at] & bit:
                 continue
-            row, node = self.bits[self.row[state[j]]] if j else None, spelling
-            for i in range(j, n):
-                node = node.get(symbols[i])
-                if node is None:
-                    break
-                token = node.get("" if i < last else self.end)
-                if token is None or state[i + 1] >= 0:
-                    continue
-                at, bit = place[token]
-                if row is not None and not row[at] & bit:
-                    continue
-                state[i + 1], start[i + 1] = token, j
-        if n and state[n] < 0:
+            path.append((end, token))
+            if end == n:
+                return [token for _, token in path]
+            rows.append(self.bits[self.row[token]])
+            ways.append(self._onward(symbols, end))
+        if n:
             raise ValueError(f"the vocabulary can't spell {symbols!r}")
-        path = []
-        while n:
-            path.append(state[n])
-            n = start[n]
-        return path[::-1]
+        return []
 
 
 class Tokenizer:
@@ -176,9 +196,7 @@ class Tokenizer:
             return ids
         ids = self._old.get(chunk)
         if ids is None:
-            symbols = _byte_symbols()
-            ids = tuple(chain.from_iterable(
-                self.automaton.encode("".join([symbols[b] for b in word.encode()])) for word in self._words.findall(chunk)))
+            ids = tuple(chain.from_iterable(self.automaton.encode(_symbols(word)) for word in self._words.findall(chunk)))
         if len(chunk) <= 40:
             if len(self._new) >= _KEPT_WORDS:
                 self._old, self._new = self._new, {}
