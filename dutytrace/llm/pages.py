@@ -199,15 +199,17 @@ def deduce(tokens: pd.DataFrame) -> tuple[str, list[str]]:
 
 
 def article(html: str | None, slot: str, template: set[str]) -> str:
-    """Text of ``slot``, or of an article or the whole body where a page lacks it."""
+    """Text of ``slot``, or of an article or the whole body where a page lacks it.
+
+    Text of the template is left out, but never from inside an article element: a line that
+    closes every article belongs to it.
+    """
     found = [(path, text) for path, text in blocks(html or "") if text is not None]
-    inside = lambda s: [text for path, text in found if not s or path == s or path.startswith(s + ">")]
+    inside = lambda s: [(path, text) for path, text in found if not s or path == s or path.startswith(s + ">")]
     kept = inside(slot) if slot else []
     if not kept:
-        kept = [t for p, t in found if re.search(r"(^|>)(article|main)\b", p)] or inside("")
-    if template:
-        kept = [x for x in kept if _text_token(x) not in template]
-    return " ".join(kept)
+        kept = [(p, t) for p, t in found if re.search(r"(^|>)(article|main)\b", p)] or inside("")
+    return " ".join([text for path, text in kept if re.search(r"(^|>)article\b", path) or _text_token(text) not in template])
 
 
 def main_text(df: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -60,3 +60,11 @@ def test_names_of_wrappers_do_not_drop_the_article(page):
 def test_comments_longer_than_the_article_go(page):
     talk = "<li><article class='comment-body'>I saw it from the bridge.</article>" * 20
     assert article(page.format(text=TEXT, talk=talk), "", set()) == "Rain " + TEXT
+
+
+def test_a_line_that_closes_every_article_stays(spark):
+    for n in (9, 10, 30):
+        html = "<html><body><article><h1>Title {0}</h1><p>Story {0} is told here.</p><p>Reporting by the city desk.</p></article></body></html>"
+        df = spark.createDataFrame([(k, "http://a.example/x", html.format(k)) for k in range(n)], "page_id long, url string, html string")
+        found = {r["page_id"]: r["text"] for r in main_text(df).collect()}
+        assert found == {k: f"Title {k} Story {k} is told here. Reporting by the city desk." for k in range(n)}
