@@ -116,8 +116,8 @@ def test_backfill_equals_refreshing_each_quarter(spark, scenario, workspace):
     back = bag(history.import_history_backfill(spark, scenario, workspace=workspace).collect())
     refreshed = None
     for q in [Period.quarter(2023, 2), Period.quarter(2023, 1), Period.quarter(2023, 3)]:
-        refreshed = history.refresh_import_history(spark, scenario, ClaimConfig(period=q), workspace=workspace,
-                                                   history="by_quarter")
+        refreshed = history.refresh_import_history(spark, scenario, ClaimConfig(period=q),
+                                                   workspace=f"{workspace}/by_quarter")
     assert bag(refreshed.collect()) == back
 
 
