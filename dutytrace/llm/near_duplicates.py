@@ -16,6 +16,7 @@ pair per member, yet no link between components can be missed.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -124,23 +125,44 @@ def _frequencies(docs: DataFrame, how: Similarity) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+                sums[part] = sums.get(part, 0) + unpacked(counts).astype(np.int64)
         yield parts(sums)
 
+    def unpacked(counts: bytes) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(counts), np.uint32)
+
     def parts(tables: dict[int, np.ndarray]) -> pa.RecordBatch:
-        counts = [np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in tables.values()]
+        counts = [zlib.compress(np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes(), 1) for x in tables.values()]
         return pa.RecordBatch.from_arrays([pa.array(tables, pa.int32()), pa.array(counts, pa.binary())], names=["part", "counts"])
 
     schema = "part int, counts binary"
     tables = docs.select("text").mapInArrow(count, schema).repartition(TABLE_PARTS, "part").mapInArrow(add_up, schema).collect()
     total = np.zeros((TABLE_PARTS, (1 << ORDER_BITS) // TABLE_PARTS), np.uint32)
     for r in tables:
-        total[r["part"]] = np.frombuffer(r["counts"], np.uint32)
+        total[r["part"]] = unpacked(r["counts"])
     return total.ravel()
 
 
-def _described(docs: DataFrame, how: Similarity, folder: str) -> DataFrame:
-    """Per document: set size, hash of the whole set, rarity of its first n-gram and the n-grams that a similar set must meet."""
+def _whole(grams: np.ndarray) -> int:
+    """A hash that names a whole set."""
+    return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
+def _named(docs: DataFrame, how: Similarity, folder: str) -> DataFrame:
+    """Per document: size and hash of its set."""
+    def name(batches):
+        for batch in pieces(batches):
+            sets = [(len(grams), _whole(grams)) for grams in shingle_sets(batch.column(1), how.words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array([x[k] for x in sets], pa.int64()) for k in range(2)]], names=["id", "n", "whole"])
+
+    return stored(docs.mapInArrow(name, "id long, n long, whole long"), "sets", folder)
+
+
+def _prefixes(docs: DataFrame, how: Similarity) -> DataFrame:
+    """Per set: its size, the rarity of its first n-gram and the n-grams that a similar set must meet.
+
+    They are a fifth of all n-grams, so they aren't written but go straight to the shuffle that pairs them.
+    """
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, how))
 
     def describe(batches):
@@ -151,16 +173,16 @@ def _described(docs: DataFrame, how: Similarity, folder: str) -> DataFrame:
                 order = np.lexsort((grams, often))
                 reach = len(grams) - -(-len(grams) * how.percent // 100) + 1 if len(grams) else 0
                 n.append(len(grams))
-                whole.append(int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True))
+                whole.append(_whole(grams))
                 first.append(int(often[order[0]]) if len(grams) else 0)
                 prefix.append(grams[order[:reach]].view(np.int64))
             ends = np.cumsum([0, *map(len, prefix)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(whole, pa.int64()), pa.array(first, pa.int64()),
+                [pa.array(n, pa.int64()), pa.array(whole, pa.int64()), pa.array(first, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *prefix])))],
-                names=["id", "n", "whole", "first", "prefix"])
+                names=["n", "whole", "first", "prefix"])
 
-    return stored(docs.mapInArrow(describe, "id long, n long, whole long, first long, prefix array<long>"), "shingles", folder)
+    return docs.mapInArrow(describe, "n long, whole long, first long, prefix array<long>")
 
 
 def _marked(wanted: DataFrame):
@@ -252,9 +274,9 @@ def _possible(n: str, at: str, c_n: str, c_at: str, how: Similarity) -> Column:
 
 
 def _classes(docs: DataFrame, how: Similarity, folder: str) -> DataFrame:
-    sets = _described(docs, how, folder)
+    sets = _named(docs, how, folder)
     holders = stored(sets.where("n > 0").groupBy("whole").agg(F.min("id").alias("id")), "holders", folder)
-    heads = sets.select("whole", "n", "first", F.posexplode("prefix").alias("at", "gram"))
+    heads = _prefixes(docs, how).select("whole", "n", "first", F.posexplode("prefix").alias("at", "gram"))
     # The centre of a family is the member whose rarest n-gram is the most common. It comes first, so one pass over
     # the sorted rows of an n-gram pairs each member with it and drops n-grams that can't link anything.
     w = Window.partitionBy("gram").orderBy(F.desc("first"), F.desc("whole"))
