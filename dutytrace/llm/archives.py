@@ -205,6 +205,8 @@ def read(packages: DataFrame, path: str = "path") -> DataFrame:
                     names=["id", "url", "kind", "payload", "payload_bytes", "digest", "refers_to"])
 
     ranges = packages.select(path).mapInArrow(locate, "path string, start long, lengths array<long>")
-    # Ranges are dealt out anew, as one package may hold more than one task should read.
-    return ranges.repartition("path", "start").mapInArrow(
+    # Ranges are dealt out anew, as one package may hold more than one task should read. The number of
+    # partitions is given, or Spark would merge these few small rows, and so all reading, into one task.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(
         fetch, "id long, url string, kind string, payload string, payload_bytes long, digest string, refers_to long")

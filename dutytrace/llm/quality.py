@@ -4,8 +4,10 @@ Four statistics of each text, transformed so that clean texts lie near a normal
 distribution, are compared with what is usual for the text's language and source. The
 usual centre and scatter are minimum-covariance-determinant estimates: from a median
 start, repeated steps keep the three quarters of a group that lie nearest and estimate
-again, which lowers the determinant of the scatter each time, so junk can't widen it. A
-text is rejected by its Mahalanobis distance.
+again, which lowers the determinant of the scatter each time, so junk can't widen it.
+The estimate of a group of few texts is drawn towards that of its language, and this one
+towards that of all texts, the more so the fewer they are. A text is rejected by its
+Mahalanobis distance.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ LEAST_SPREAD = (0.35, 0.04, 0.12, 0.08)
 _N = len(LEAST_SPREAD)
 _KEPT_SHARE = 0.75
 _STEPS = 4
-_SMALL_GROUP = 50
+#: A group's surroundings weigh as much in its estimate as so many of its own texts.
+_PRIOR_TEXTS = 10
+_MOMENTS = [f"m{i}" for i in range(_N)] + [f"c{i}{j}" for i in range(_N) for j in range(i, _N)]
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -118,8 +122,23 @@ def _factor(moments: DataFrame, scale: float) -> DataFrame:
     return stored(out.select("group", *[f"m{i}" for i in range(_N)], *[f"l{i}{j}" for i in range(_N) for j in range(i + 1)]), "scatter")
 
 
-def _estimates(points: DataFrame) -> DataFrame:
-    """Centre and scatter of each group: a start from medians and quartiles, then concentration steps."""
+def _drawn(found: DataFrame, depth: int) -> DataFrame:
+    """The estimates of the innermost groups, after each was drawn towards the group ``around`` it, from the outermost inwards."""
+    out = found.where("depth = 0")
+    own = F.col("n") / (F.col("n") + _PRIOR_TEXTS)
+    for d in range(1, depth + 1):
+        outer = out.select(F.col("group").alias("around"), *[F.col(c).alias(f"outer_{c}") for c in _MOMENTS])
+        out = found.where(F.col("depth") == d).join(outer, "around").select(
+            "group", "n", *[(own * F.col(c) + (1 - own) * F.col(f"outer_{c}")).alias(c) for c in _MOMENTS])
+    return out
+
+
+def _estimates(points: DataFrame, depth: int) -> DataFrame:
+    """Centre and scatter of each innermost group: a start from medians and quartiles, then concentration steps.
+
+    ``points`` has each text once in each of the groups that it belongs to, all texts being
+    the one of ``depth`` 0; a group is named after the one ``around`` it.
+    """
     quartiles = points.groupBy("group").agg(*[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(_N)])
     start = quartiles.select("group", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(_N)],
                              *[(((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}")
@@ -127,14 +146,16 @@ def _estimates(points: DataFrame) -> DataFrame:
     shape = _factor(start, 1.0)
     # The nearest three quarters of normal data look narrower than all of it, by this factor.
     widen = _KEPT_SHARE / _chi_square(_quantile(_KEPT_SHARE, _N // 2), _N // 2 + 1)
-    for _ in range(_STEPS):
+    for step in range(_STEPS):
         placed = _distance(points, shape)
         reach = placed.groupBy("group").agg(F.percentile_approx("d", _KEPT_SHARE, 1000).alias("reach"))
         near = placed.join(reach, "group").where("d <= reach")
-        shape = _factor(near.groupBy("group").agg(
-            *[F.avg(f"x{i}").alias(f"m{i}") for i in range(_N)],
-            *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(_N) for j in range(i, _N)]), widen)
-    return shape
+        found = near.groupBy("group", "around", "depth").agg(
+            F.count("*").alias("n"), *[F.avg(f"x{i}").alias(f"m{i}") for i in range(_N)],
+            *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in range(_N) for j in range(i, _N)])
+        if step < _STEPS - 1:
+            shape = _factor(found, widen)
+    return _factor(_drawn(stored(found, "moments"), depth), widen)
 
 
 def judge(df: DataFrame, id: str = "doc_id", text: str = "text", by: tuple[str, ...] = ("lang", "source"), tail: float = 1e-6) -> DataFrame:
@@ -142,17 +163,18 @@ def judge(df: DataFrame, id: str = "doc_id", text: str = "text", by: tuple[str,
 
     ``kept`` is false for texts that fail the base rules, and for those further out than
     all but a share ``tail`` of normal data. Estimates are made per value of ``by``, null
-    being one; groups of under 50 good texts share one estimate. ``distance`` is null
-    where the base rules fail.
+    being one, and drawn towards those per value of its first columns, so that a verdict
+    changes gradually as a group grows. ``distance`` is null where the base rules fail.
     """
-    group = F.to_json(F.struct(*[F.col(c).alias(f"k{k}") for k, c in enumerate(by)]))
-    counted = statistics(df.select(F.col(id).alias("id"), F.col(text).alias("text"), group.alias("group")), "text").drop("text")
+    depth = len(by)
+    names = [F.to_json(F.struct(F.lit(d).alias("depth"), *[F.col(c).alias(f"k{k}") for k, c in enumerate(by[:d])])) for d in range(depth + 1)]
+    groups = F.array(*[F.struct(name.alias("group"), names[max(d - 1, 0)].alias("around"), F.lit(d).alias("depth")) for d, name in enumerate(names)])
+    counted = statistics(df.select(F.col(id).alias("id"), F.col(text).alias("text"), groups.alias("groups")), "text").drop("text")
     counted = stored(counted.withColumn("base_failed", base_failed()), "statistics")
-    good = counted.where("not base_failed")
-    large = good.groupBy("group").count().where(F.col("count") >= _SMALL_GROUP).select("group", F.lit(True).alias("large"))
-    points = stored(good.select("id", "group", *[x.alias(f"x{i}") for i, x in enumerate(_vector())]).join(large, "group", "left")
-                    .withColumn("group", F.when(F.col("large"), F.col("group")).otherwise("")).drop("large"), "points")
-    found = _distance(points, _estimates(points)).select("id", F.col("d").alias("distance"))
+    points = stored(counted.where("not base_failed").select("id", "groups", *[x.alias(f"x{i}") for i, x in enumerate(_vector())]), "points")
+    numbers = [f"x{i}" for i in range(_N)]
+    shape = _estimates(points.select(F.inline("groups"), *numbers), depth)
+    found = _distance(points.select("id", F.col("groups")[depth]["group"].alias("group"), *numbers), shape).select("id", F.col("d").alias("distance"))
     limit = _quantile(1 - tail, _N // 2)
     return counted.join(found, "id", "left").select(
         F.col("id").alias(id), "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed",

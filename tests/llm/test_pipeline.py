@@ -24,3 +24,16 @@ def test_odd_tables(spark, rows):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     docs.collect()
+
+
+def test_further_columns_survive_whatever_their_names(spark):
+    docs = spark.createDataFrame([(k, f"the {k} of all the words in this text and of that", "en", "a", 50) for k in range(30)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    names = ["score", "spans", "col", "copies", "size", "id", "a.b"]
+    docs = docs.selectExpr("*", *[f"doc_id * {k} as `{c}`" for k, c in enumerate(names)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = stage(spark, docs, "")
+        assert docs.columns == columns, name
+    rows = docs.collect()
+    assert rows and all(r[c] == r["doc_id"] * k for r in rows for k, c in enumerate(names))

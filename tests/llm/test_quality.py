@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from dutytrace.llm import quality
@@ -51,5 +52,16 @@ def test_outliers_go_and_clean_texts_stay(spark):
     assert sum(found[k] for k, *_, junk in rows if not junk) >= 0.99 * 570
 
 
+@pytest.mark.parametrize("size", [49, 50])
+def test_a_small_source_of_another_kind_is_measured_by_itself(spark, size):
+    # Invented prose in ten sources, and one source whose clean texts are full of symbols, as code is.
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8)))
+    rows = [(k, " ".join(word() for _ in range(100)), f"prose{k % 10}") for k in range(300)]
+    rows += [(1000 + k, " ".join(word() + rng.choice(["", "", "%", "&", "|"]) for _ in range(100)), "code") for k in range(size)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
+    assert all(r["kept"] for r in quality.judge(df).collect())
+
+
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
