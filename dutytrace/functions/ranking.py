@@ -10,7 +10,7 @@ or one per task and key) turn those positions into ranks. Everything stays in th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,7 +50,7 @@ def dense_rank(df: DataFrame, column: str, name: str = "rank", descending: bool
 
 
 def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rn",
-                      key_facts: DataFrame | None = None) -> DataFrame:
+                      key_facts: DataFrame | Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``df`` with ``name`` = ``row_number() OVER (PARTITION BY keys ORDER BY order)``.
 
     The rows are range-partitioned on ``keys`` and ``order`` together, so one key's
@@ -60,7 +60,8 @@ def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     pieces (at most one per task) gives the rows of that key in earlier tasks. The
     rows are joined back on (task, key), which splits a hot key as the sort did.
     ``key_facts`` (one row per key) is attached to the pieces, so its columns reach
-    every row without a join on the key alone. Keys compare NULL-safe.
+    every row without a join on the key alone. It may be a function that derives those
+    facts from the checkpointed rows, so that ``df`` runs once. Keys compare NULL-safe.
     """
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     spread = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
@@ -75,6 +76,8 @@ def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     earlier = Window.partitionBy(*keys).orderBy("_task")
     pieces = pieces.select("_task", *keys, "_first",
                            (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"))
+    if callable(key_facts):
+        key_facts = key_facts(numbered)
     if key_facts is not None:
         f = key_facts.alias("f")
         pieces = pieces.alias("p").join(f, _same_keys("p", "f", keys), "left").select(

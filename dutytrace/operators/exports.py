@@ -12,12 +12,13 @@ rows over a range-partitioned sort for the same reason.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..config import ClaimConfig, DEFAULT
+from ..config import ClaimConfig, DEFAULT, Period
 from ..functions import keys as K
 from ..functions.ordering import first_row
 from ..functions.ranking import row_number_within
@@ -72,6 +73,18 @@ def enrich_shipments(shipment_lines: DataFrame, shipments: DataFrame, sales_orde
     )
 
 
+def lines_of_exported_units(shipment_lines: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
+    """All shipment lines, of any date, of the serials with a line that counts as exported in the period.
+
+    Only these units can have their latest shipment in the period, so no other unit's
+    history has to be joined and aggregated for it.
+    """
+    lag = timedelta(days=cfg.export_lag_days)
+    moved = (shipment_lines.where(in_period("rdate", Period(cfg.period.start - lag, cfg.period.end - lag)))
+             .select(K.serial_key("serialnumber").alias("unit")).distinct())
+    return shipment_lines.join(moved, K.serial_key(shipment_lines["serialnumber"]) == F.col("unit"), "left_semi")
+
+
 def _foreign(us="us"):
     return F.col(us).isNull() | (F.col(us) != 1)
 
@@ -121,12 +134,13 @@ def serial_history(enriched: DataFrame) -> DataFrame:
     range-partitioned sort (``functions.ranking.row_number_within``) rather than a
     window partitioned by serial, so a serial holding a large share of all lines is
     spread over many tasks. The first-shipment facts are map-side combined
-    aggregates (``serial_facts``) and ride along with the per-task pieces.
+    aggregates (``serial_facts``) of the sorted rows and ride along with the per-task
+    pieces, so the joins behind ``enriched`` run once.
     """
     newest = [F.col("rdate").desc(), F.col("shipmentid").desc(),
               *[F.col(c).asc_nulls_first() for c in ENRICHED]]
-    facts = serial_facts(enriched).select("serialnumber_join", "firstshipmentcountry_us",
-                                          "firstintlshipmentdate")
+    facts = lambda rows: serial_facts(rows).select("serialnumber_join", "firstshipmentcountry_us",
+                                                   "firstintlshipmentdate")
     ranked = row_number_within(enriched.select(*ENRICHED), ["serialnumber_join"], newest, "rn",
                                key_facts=facts)
     return ranked.select(*ENRICHED, "rn", "firstshipmentcountry_us", "firstintlshipmentdate")

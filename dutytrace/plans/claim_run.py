@@ -72,14 +72,18 @@ class ClaimRun:
     # ------------------------------------------------------------ exports
     @cached_property
     def enriched(self) -> DataFrame:
+        return self._enriched(self.src.shipment_lines)
+
+    def _enriched(self, shipment_lines: DataFrame) -> DataFrame:
         s = self.src
-        return exp.enrich_shipments(s.shipment_lines, s.shipments, s.sales_orders, s.site_flags,
+        return exp.enrich_shipments(shipment_lines, s.shipments, s.sales_orders, s.site_flags,
                                     s.countries, s.products, self.cfg)
 
     @cached_property
     def eligible_exports(self) -> DataFrame:
         s = self.src
-        df = exp.eligible_exports(self.enriched, s.inventory_items, s.po_items, s.factory_pos, self.cfg)
+        units = self._enriched(exp.lines_of_exported_units(s.shipment_lines, self.cfg))
+        df = exp.eligible_exports(units, s.inventory_items, s.po_items, s.factory_pos, self.cfg)
         return self.ws.replace(df, "eligible_exports")
 
     # ------------------------------------------------------------ claims

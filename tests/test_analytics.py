@@ -156,15 +156,16 @@ def test_dense_rank_matches_pandas(spark):
     assert got == expected
 
 
-def test_row_number_within_spreads_a_hot_key(spark):
+@pytest.mark.parametrize("derived", [False, True])
+def test_row_number_within_spreads_a_hot_key(spark, derived):
     rnd = random.Random(11)
     rows = [("hot", rnd.randint(0, 50), rnd.choice([None, "x", "y"])) for _ in range(3000)]
     rows += [(rnd.choice(["a", "b", None]), rnd.randint(0, 5), rnd.choice([None, "x"])) for _ in range(300)]
     rows += rows[:40]
     df = spark.createDataFrame(rows, "k string, t int, v string").repartition(7)
     order = [F.col("t").desc(), F.col("v").asc_nulls_first()]
-    facts = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    got = row_number_within(df, ["k"], order, "rn", key_facts=facts)
+    facts = lambda rows: rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    got = row_number_within(df, ["k"], order, "rn", key_facts=facts if derived else facts(df))
     w = Window.partitionBy("k").orderBy(*order)
     expected = df.select("k", "t", "v", F.row_number().over(w).alias("rn"),
                          F.count(F.lit(1)).over(Window.partitionBy("k")).alias("n"))

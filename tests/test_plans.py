@@ -1,7 +1,11 @@
 """Physical plans of the main stages: no Python on rows, no pair-producing joins, filters pushed."""
 
+import datetime as dt
+
 import pytest
 
+from dutytrace.config import ClaimConfig, Period
+from dutytrace.operators.exports import lines_of_exported_units
 from dutytrace.plans import stages
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -26,3 +30,15 @@ def test_no_python_or_pair_joins(spark, data_root, workspace, job):
 def test_dispatch_cut_off_reaches_the_scan(spark, data_root):
     text = plan_text(stages.enrich_shipments(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(rdate)" in text or "GreaterThanOrEqual(rdate" in text
+
+
+def test_only_units_exported_in_the_period_keep_their_history(spark):
+    cfg = ClaimConfig(period=Period.quarter(2023, 2), export_lag_days=1)
+    at = dt.datetime
+    rows = [("s1", at(2020, 1, 1)), ("1", at(2023, 5, 1, 9)), ("s1", at(2024, 1, 1)),  # one unit under both spellings
+            ("2", at(2023, 3, 31, 0)), ("3", at(2023, 6, 29, 23)),                     # exported on the first and the last day
+            ("4", at(2023, 3, 30, 23)), ("5", at(2023, 6, 30, 0)), (None, at(2023, 5, 1)), ("6", None)]
+    df = spark.createDataFrame(rows, "serialnumber string, rdate timestamp")
+    found = lines_of_exported_units(df, cfg)
+    assert sorted(r.serialnumber for r in found.collect()) == ["1", "2", "3", "s1", "s1"]
+    assert found.columns == df.columns
