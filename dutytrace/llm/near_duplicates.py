@@ -186,7 +186,7 @@ def _prefixes(docs: DataFrame, how: Similarity) -> DataFrame:
 
 
 def _marked(wanted: DataFrame):
-    """A function that picks the rows of an Arrow batch whose first column, an id, is in ``wanted``, and perhaps some others.
+    """A function that tells which of an array of ids are in ``wanted``, and perhaps says so of some others.
 
     Ids are marked in a bitmap of 2**MARK_BITS places, 1 MB whatever the corpus. With very
     many wanted ids it lets more texts through, never fewer.
@@ -201,17 +201,24 @@ def _marked(wanted: DataFrame):
     # Part p holds places (p - 1) * size + 1 to p * size.
     shared = wanted.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
-    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
-        at = np.mod(batch.column(0).to_numpy(), 1 << MARK_BITS)
+    def among(ids: np.ndarray) -> np.ndarray:
+        at = np.mod(ids, 1 << MARK_BITS)
         at = np.where(at > 0, at + size - 1, 0)
-        return batch.filter(pa.array((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)))
+        return (shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
+
+    return among
 
-    return choose
 
+def _segments(docs: DataFrame, pairs: DataFrame, fragments: range, how: Similarity, folder: str) -> DataFrame:
+    """The n-grams of the documents of ``pairs`` in each of ``fragments`` of the global order, empty ones included.
 
-def _segments(docs: DataFrame, wanted: DataFrame, fragments: range, how: Similarity, folder: str) -> DataFrame:
-    """The n-grams of the ``wanted`` documents in each of ``fragments`` of the global order, empty ones included."""
-    choose = _marked(wanted)
+    ``as_a`` and ``as_b`` tell on which side of pairs a document stands, so a join needn't move the others.
+    """
+    sides = [_marked(pairs.select(F.col(side).alias("id"))) for side in ("a_id", "b_id")]
+
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = batch.column(0).to_numpy()
+        return batch.filter(pa.array(sides[0](ids) | sides[1](ids)))
 
     def cut(batches):
         for batch in pieces(map(choose, batches)):
@@ -223,12 +230,13 @@ def _segments(docs: DataFrame, wanted: DataFrame, fragments: range, how: Similar
                     part.append(f)
                     grams.append(found[borders[f]:borders[f + 1]].view(np.int64))
             ends = np.cumsum([0, *map(len, grams)]).astype(np.int32)
+            known = np.array(ids, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(part, pa.int32()),
+                [pa.array(known), *[pa.array(among(known)) for among in sides], pa.array(part, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *grams])))],
-                names=["id", "fragment", "grams"])
+                names=["id", "as_a", "as_b", "fragment", "grams"])
 
-    return stored(docs.mapInArrow(cut, "id long, fragment int, grams array<long>"), "segments", folder)
+    return stored(docs.mapInArrow(cut, "id long, as_a boolean, as_b boolean, fragment int, grams array<long>"), "segments", folder)
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame, how: Similarity, folder: str) -> DataFrame:
@@ -236,17 +244,18 @@ def _linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame, how: Similari
 
     After the first fragments a pair is dropped if it would miss the threshold even with
     all that is left in common. ``holders`` names one document for each set, so texts
-    needn't be moved to the pairs.
+    needn't be moved to the pairs. Sets that many pairs share should stand in ``b``: they are
+    joined first, while pairs are short rows, and what follows is dealt by ``a``.
     """
     for side in ("a", "b"):
         pairs = pairs.join(holders.select(F.col("whole").alias(side), F.col("id").alias(f"{side}_id")), side)
     pairs = stored(pairs.select("*", F.lit(0).cast("long").alias("shared"), F.col("na").alias("a_left"), F.col("nb").alias("b_left")), "pairs", folder)
     for fragments in (range(FIRST_FRAGMENTS), range(FIRST_FRAGMENTS, FRAGMENTS)):
         with scratch(docs.sparkSession) as short_lived:
-            segments = _segments(docs, pairs.select(F.col("a_id").alias("id")).union(pairs.select("b_id")), fragments, how, short_lived)
-            left = segments.select(F.col("id").alias("a_id"), "fragment", F.col("grams").alias("x"))
-            right = segments.select(F.col("id").alias("b_id"), "fragment", F.col("grams").alias("y"))
-            counted = pairs.join(left, "a_id").join(right, ["b_id", "fragment"]).groupBy(*pairs.columns).agg(
+            segments = _segments(docs, pairs, fragments, how, short_lived)
+            left = segments.where("as_a").select(F.col("id").alias("a_id"), "fragment", F.col("grams").alias("x"))
+            right = segments.where("as_b").select(F.col("id").alias("b_id"), "fragment", F.col("grams").alias("y"))
+            counted = pairs.join(right, "b_id").join(left, ["a_id", "fragment"]).groupBy(*pairs.columns).agg(
                 F.sum(F.size(F.array_intersect("x", "y"))).alias("s"), F.sum(F.size("x")).alias("x"), F.sum(F.size("y")).alias("y"))
             counted = counted.select("a", "b", "na", "nb", "a_id", "b_id", (F.col("shared") + F.col("s")).alias("shared"),
                                      (F.col("a_left") - F.col("x")).alias("a_left"), (F.col("b_left") - F.col("y")).alias("b_left"))
@@ -287,11 +296,9 @@ def _classes(docs: DataFrame, how: Similarity, folder: str) -> DataFrame:
     met = stored(met.select("gram", "whole", "n", "at", F.col("c.whole").alias("c_whole"), F.col("c.n").alias("c_n"), F.col("c.at").alias("c_at")), "met", folder)
 
     def pairs(rows: DataFrame) -> DataFrame:
-        """Distinct pairs of sets, each in one order, from rows of two sets that share an n-gram."""
-        ahead = F.col("whole") < F.col("c_whole")
-        ends = lambda name, x, y: (F.when(ahead, F.col(x)).otherwise(F.col(y))).alias(name)
+        """Distinct pairs of sets from rows of two sets that share an n-gram."""
         return rows.where(_possible("n", "at", "c_n", "c_at", how)).select(
-            ends("a", "whole", "c_whole"), ends("b", "c_whole", "whole"), ends("na", "n", "c_n"), ends("nb", "c_n", "n")).distinct()
+            F.col("whole").alias("a"), F.col("c_whole").alias("b"), F.col("n").alias("na"), F.col("c_n").alias("nb")).distinct()
 
     links = _linked(pairs(met), docs, holders, how, folder)
     groups = connected_components(links, folder=folder)
@@ -299,11 +306,13 @@ def _classes(docs: DataFrame, how: Similarity, folder: str) -> DataFrame:
         known = groups.select(F.col("node").alias(f"{side}whole"), F.col("component").alias(f"{side}known"))
         met = met.join(known, f"{side}whole", "left").withColumn(f"{side}component", F.coalesce(f"{side}known", f"{side}whole")).drop(f"{side}known")
     met = stored(met, "placed", folder)
-    # Each pair across components has a member outside the centre's component.
-    outside = met.where("component <> c_component").select("gram", "whole", "n", "at", "component")
-    members = met.select("gram", "whole", "n", "at", "component").union(met.select("gram", "c_whole", "c_n", "c_at", "c_component").distinct())
-    members = members.toDF("gram", "c_whole", "c_n", "c_at", "c_component")
-    links = links.union(_linked(pairs(outside.join(members, "gram").where("component <> c_component")), docs, holders, how, folder))
+    # Each pair across components has a member outside the centre's component. Where both are outside, one order is enough.
+    far = F.col("component") != F.col("c_component")
+    outside = met.where(far).select("gram", "whole", "n", "at", "component")
+    members = met.select("gram", "whole", "n", "at", "component", far).union(
+        met.select("gram", "c_whole", "c_n", "c_at", "c_component", F.lit(False)).distinct()).toDF("gram", "c_whole", "c_n", "c_at", "c_component", "c_far")
+    across = outside.join(members, "gram").where(far & (~F.col("c_far") | (F.col("whole") < F.col("c_whole"))))
+    links = links.union(_linked(pairs(across), docs, holders, how, folder))
     groups = connected_components(links, folder=folder)
     known = sets.join(groups, sets["whole"] == groups["node"], "left").select(
         "id", "n", F.when(F.col("n") > 0, F.coalesce("component", "whole")).alias("component"))
