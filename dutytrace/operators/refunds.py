@@ -38,6 +38,20 @@ def claim_refunds(claims: DataFrame, entry_lines: DataFrame, cfg: ClaimConfig =
         "quarter", "serialnumber", "entry_no", "hs_code", "hs_code2", "unit_duty", (F.col("unit_duty") * F.col("qty") * rate).alias("refund"))
 
 
+def refund_corrections(claims: DataFrame, filed: DataFrame, corrected: DataFrame, entries: DataFrame,
+                       cfg: ClaimConfig = DEFAULT, rate: float = REFUND_RATE) -> DataFrame:
+    """Claims on ``entries`` with the refund by the ``filed`` entry lines and by the ``corrected`` ones.
+
+    Claims stay as filed, repeats included. A refund is NULL where no line counts pieces.
+    """
+    of = lambda df: df.join(entries.select("entry_no").distinct(), "entry_no", "left_semi")
+    found = of(claims)
+    for name, lines in (("filed_refund", filed), ("corrected_refund", corrected)):
+        duties = unit_duties(of(lines), cfg)
+        found = found.join(duties, ["entry_no", "hs_code"], "left").withColumn(name, F.col("unit_duty") * F.col("qty") * rate).drop("unit_duty")
+    return found.select("quarter", "serialnumber", "entry_no", "hs_code", "filed_refund", "corrected_refund")
+
+
 def claims_to_withdraw(refunds: DataFrame, states: DataFrame) -> DataFrame:
     """Claimed units that shipped again after the quarter they were claimed in, with the refund at stake.
 

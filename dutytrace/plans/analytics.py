@@ -1,4 +1,4 @@
-"""Jobs beyond the claim itself: quantity-aware allocation, fuzzy style matching and
+"""Jobs beyond the claim itself: quantity-aware allocation, substitution, fuzzy style matching and
 tariff code suggestions. Each takes ``(spark, source_dir)``."""
 
 from __future__ import annotations
@@ -23,12 +23,27 @@ def fifo_import_drawdown(spark: SparkSession, source_dir: str, cfg: ClaimConfig
     taken in export order. A blocked SKU line without an entry number blocks no entry
     here (the claim's SQL ``NOT IN`` rule would block them all).
     """
-    run = ClaimRun(spark, source_dir, cfg, workspace)
-    src = run.src
+    return _drawdown(ClaimRun(spark, source_dir, cfg, workspace), span)[2]
+
+
+def _drawdown(run: ClaimRun, span: Period) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The eligible exports in ``span``, the import lots, and the units allocated to them."""
+    src, cfg = run.src, run.cfg
     history = imp.eligible_imports_all(run.imports_final, src.sku_lines, cfg, sql_null_rules=False)
     exports = exp.eligible_exports(run.enriched, src.inventory_items, src.po_items, src.factory_pos, cfg.with_period(span))
     exports = run.ws.replace(exports, f"allocation/exports_{span.key}")
-    return allocation.fifo_import_drawdown(allocation.import_lots(run.sku_map, history), allocation.export_units(exports))
+    lots = allocation.import_lots(run.sku_map, history)
+    return exports, lots, allocation.fifo_import_drawdown(lots, allocation.export_units(exports))
+
+
+def substitution_claims(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFAULT,
+                        workspace: str | None = None, span: Period = ALL_TIME) -> DataFrame:
+    """Exported units without an import of their own, claimed against unused imports of the same tariff subheading."""
+    run = ClaimRun(spark, source_dir, cfg, workspace)
+    exports, lots, drawn = _drawdown(run, span)
+    lots = run.ws.replace(lots, f"allocation/lots_{span.key}")
+    drawn = run.ws.replace(drawn, f"allocation/drawn_{span.key}")
+    return allocation.substitution_claims(exports, lots, drawn, run.sku_map)
 
 
 def fuzzy_style_match(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFAULT,

@@ -23,12 +23,13 @@ from ..operators import claims as clm
 from ..operators import exports as exp
 from ..operators import imports as imp
 from ..operators import refunds as ref
-from ..sources.store import PartitionedTable
+from ..sources.store import BucketedTable, PartitionedTable
 from .claim_run import ClaimRun
 from .history import ELIGIBLE_HISTORY, IMPORT_HISTORY, import_table
 
 PICKS = "import_picks"
 CLAIMS = "claims_by_quarter"
+ENTRIES = "entry_store"
 
 
 class QuarterlyClaims:
@@ -94,6 +95,21 @@ def claim_refund_estimate(spark: SparkSession, source_dir: str, cfg: ClaimConfig
     return ref.claim_refunds(runs.claims(), runs.src.entry_lines, cfg, rate)
 
 
+def refund_corrections(spark: SparkSession, source_dir: str, corrections: DataFrame, cfg: ClaimConfig = DEFAULT,
+                       workspace: str | None = None, rate: float = ref.REFUND_RATE, delivery: str = "corrections") -> DataFrame:
+    """Filed claims on entries that customs corrected since, with the refund as filed and as corrected.
+
+    ``corrections`` holds the corrected entries whole. They replace the stored lines of
+    these entries; taking in the same ``delivery`` again changes nothing.
+    """
+    runs = QuarterlyClaims(spark, source_dir, cfg, workspace)
+    store = BucketedTable(spark, runs.ws.path(ENTRIES), schemas.ENTRY_LINES, "entry_no")
+    if not store.exists():
+        store.overwrite(runs.src.entry_lines)
+    store.upsert(corrections, delivery)
+    return ref.refund_corrections(runs.claims(), runs.src.entry_lines, store.read(), corrections, cfg, rate)
+
+
 def claims_to_withdraw(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFAULT,
                        workspace: str | None = None, rate: float = ref.REFUND_RATE) -> DataFrame:
     """Claimed units that were shipped again later, so had come back, with the refund at stake."""

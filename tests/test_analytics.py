@@ -69,7 +69,27 @@ def test_equal_sku_lines_are_separate_lots(spark):
     history = spark.createDataFrame([("E", "61", None, late), ("E", "61", None, late), ("E", "62", None, early), ("E", "63", "99", late)],
                                     "entry_no string, hs_code string, hs_code2 string, import_date date")
     lots = sorted(tuple(r) for r in allocation.import_lots(sku, history).collect())
-    assert lots == [("P", "S1", "E", "F", early, 5.0), ("P", "S1", "E", "F", late, 5.0), ("P", "S1", "E", "F", late, 5.0)]
+    assert lots == [("P", "S1", "E", "F", early, "62", 5.0), ("P", "S1", "E", "F", late, "61", 5.0), ("P", "S1", "E", "F", late, "63", 5.0)]
+
+
+def test_units_without_an_import_take_unused_pieces_of_their_subheading(spark):
+    day = lambda n: dt.date(2023, 1, n)
+    lots = spark.createDataFrame(
+        [("P", "S", "E2", None, day(2), "6101200010", 2.0), ("P", "S", "E1", "F", day(2), "6101200020", 1.0), ("Q", "T", "E3", "F", day(9), "61012000", 1.0),
+         ("Q", "T", "E4", "F", day(1), "610120", 9.0), ("Q", "T", "E5", "F", day(1), "62012000", 9.0)],
+        "masterfponum string, alliancestylecode string, entry_no string, flex_id string, import_date date, hs_code string, units double")
+    exports = [("s1", day(5), "a ", "P", "S")] * 2 + [("s2", day(5), "A", None, None), ("s3", day(4), "a", "P", None), ("s4", day(9), "A", None, None),
+               ("s5", day(10), "A", None, None), ("s6", day(10), "b", None, None), ("s7", day(2), "A", None, None), ("s8", day(10), None, None, None)]
+    exports = spark.createDataFrame(exports, "serialnumber string, exportdate date, productcode string, masterfponum string, alliancestylecode string").withColumn("invoice", F.lit("I"))
+    skus = spark.createDataFrame([(" A", day(1), "6201200000"), ("a", day(3), "6101200099"), ("A", day(3), "6102"), ("a", None, "1111111111"), ("B", None, "99"), (None, day(4), "6101200099")],
+                                 "productcode string, cleared_customs_date date, hs_code_clean string")
+    drawn = allocation.fifo_import_drawdown(lots, allocation.export_units(exports))
+    assert [r["entry_no"] for r in drawn.collect()] == ["E1"]
+    found = allocation.substitution_claims(exports, lots, drawn, skus).collect()
+    assert {r["serialnumber"]: (r["hs8"], r["entry_no"], r["import_date"], r["hs_code"]) for r in found} == {
+        "s3": ("61012000", "E2", day(2), "6101200010"), "s2": ("61012000", "E2", day(2), "6101200010"), "s4": ("61012000", None, None, None),
+        "s5": ("61012000", "E3", day(9), "61012000"), "s6": (None,) * 4, "s7": ("61012000", None, None, None), "s8": (None,) * 4}
+    assert len(found) == 7
 
 
 def jaccard(a, b):

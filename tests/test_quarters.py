@@ -105,6 +105,26 @@ def test_duty_is_shared_out_over_pieces(spark):
     assert sorted(refunds, key=str) == [0.25, 0.25, None]
 
 
+def test_a_lifted_surcharge_lowers_the_refund_of_filed_claims(spark):
+    filed = entries(spark, [("E1", "1", "A", 10.0, 5.0, "NO"), ("E1", "1", "99038815", 5.0, None, None), ("E2", "1", "A", 4.0, 2.0, "NO"), ("E3", "1", "A", 4.0, 2.0, "KG")])
+    corrected = filed.where("tariff_no <> '99038815'")
+    claims = spark.createDataFrame([(D(2023, 4, 1), "s1", e, "A", 1) for e in ("E1", "E1", "E2", "E3")],
+                                   "quarter date, serialnumber string, entry_no string, hs_code string, qty int")
+    found = ref.refund_corrections(claims, filed, corrected, corrected.where("entry_no <> 'E2'"), rate=1.0).collect()
+    assert sorted((r["entry_no"], r["filed_refund"], r["corrected_refund"]) for r in found) == [("E1", 3.0, 2.0), ("E1", 3.0, 2.0), ("E3", None, None)]
+
+
+def test_corrections_taken_in_twice_count_once(spark, data_root, workspace):
+    source = f"{data_root}/odd"
+    lines = SourceTables(spark, source).entry_lines
+    claimed = [r[0] for r in quarters.sequential_claim_runs(spark, source, workspace=workspace).select("entry_no").collect()]
+    again = lines.where(F.col("entry_no").isin(sorted(set(claimed)))).withColumn("duty", F.col("duty") * 2)
+    first = quarters.refund_corrections(spark, source, again, workspace=workspace).collect()
+    assert len(first) == len(claimed) > 0
+    assert all(r["corrected_refund"] == (r["filed_refund"] and pytest.approx(2 * r["filed_refund"])) for r in first)
+    assert not diff(quarters.refund_corrections(spark, source, again, workspace=workspace).collect(), first)
+
+
 def test_a_unit_claimed_twice_can_be_withdrawn_twice(spark):
     refunds = spark.createDataFrame(
         [(D(2022, 1, 1), "s1", "E2", 2.0), (D(2022, 1, 1), "s1", "E1", None), (D(2022, 1, 1), "s1", "E1", 1.0), (D(2022, 7, 1), "s1", "E3", None),
