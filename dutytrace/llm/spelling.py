@@ -75,6 +75,17 @@ def _drops(words: DataFrame) -> DataFrame:
         F.xxhash64(_node(size - 1, _cut(F.lit(0), at)), _cut(at + 1, F.col("n"))).alias("step"))
 
 
+def _begun(words: DataFrame, edges: DataFrame, skips: DataFrame) -> DataFrame:
+    """Walks after their edit.
+
+    Spark takes the rows of ``_places`` to be about as large as the words they come from, so it
+    is told to sort and merge them; it would gather them on the driver to broadcast them.
+    """
+    # Two words with one letter replaced meet at the same step; one of the two walks is enough.
+    replaced = _skips(words).hint("merge").join(skips, "step").where("node > own").select("id", "back", "at", "node")
+    return replaced.unionByName(_drops(words).hint("merge").join(edges, "step").select("id", "back", "at", "node"))
+
+
 def neighbours(words: DataFrame, folder: str) -> DataFrame:
     """Pairs ``a``, ``b`` of ids whose words differ by one inserted, deleted or replaced code point, both ways round.
 
@@ -82,9 +93,7 @@ def neighbours(words: DataFrame, folder: str) -> DataFrame:
     """
     edges, skips = _edges(words)
     edges = stored(edges, "edges", folder)
-    # Two words with one letter replaced meet at the same step; one of the two walks is enough.
-    replaced = _skips(words).join(skips, "step").where("node > own").select("id", "back", "at", "node")
-    walks = stored(replaced.unionByName(_drops(words).join(edges, "step").select("id", "back", "at", "node")), "walks", folder)
+    walks = stored(_begun(words, edges, skips), "walks", folder)
     spelled = words.select("id", "word", F.length("word").alias("size"))
     ended = []
     while True:
@@ -101,7 +110,7 @@ def neighbours(words: DataFrame, folder: str) -> DataFrame:
         reached = reached.union(more)
     whole = words.select(F.col("id").alias("b"), "word", F.explode(F.array(F.lit(False), F.lit(True))).alias("back"))
     whole = whole.select("b", _node(F.length("word"), F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word"))).alias("node"))
-    met = reached.join(whole, "node").select(F.col("id").alias("a"), "b").where("a <> b")
+    met = reached.join(whole.hint("merge"), "node").select(F.col("id").alias("a"), "b").where("a <> b")
     return met.union(met.select("b", "a")).distinct()
 
 
@@ -118,7 +127,7 @@ def variants(words: DataFrame, least: int = 2, ratio: int = 10) -> DataFrame:
         known = stored(counted.withColumn("id", F.monotonically_increasing_id()), "words", folder)
         a, b = known.select(F.col("id").alias("a"), F.col("word").alias("word_a")), known.select(F.col("id").alias("b"), "word", "n")
         # Steps are compared by hashes, so each pair is checked on its letters.
-        near = neighbours(known, folder).join(b, "b").join(a, "a").where(F.levenshtein("word_a", "word", 1) == 1)
+        near = neighbours(known, folder).join(b.hint("merge"), "b").join(a.hint("merge"), "a").where(F.levenshtein("word_a", "word", 1) == 1)
         near = near.groupBy("a").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("n"), "word")).alias("best"))
         found = known.join(near, known["id"] == near["a"], "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),

@@ -56,3 +56,9 @@ def test_runs_are_whole_and_lower_case(spark):
 
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], "word string")) == {}
+
+
+def test_places_of_words_are_not_broadcast(spark):
+    words = spark.createDataFrame([(1, "lantern"), (2, "lanterns")], "id long, word string")
+    plan = spelling._begun(words, *spelling._edges(words))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
