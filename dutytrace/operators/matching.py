@@ -47,17 +47,18 @@ def fuzzy_style_match(sku_map_df: DataFrame, po_map: DataFrame, min_similarity:
     targets = (po_map.where(F.col("masterfponum").isNotNull() & F.col("alliancestylecode").isNotNull())
                .select("masterfponum", F.col("alliancestylecode").alias("po_style"), "productcode")
                .distinct())
-    a = missed.select("masterfponum", "sku_style", trigrams("sku_style").alias("ga"))
-    b = targets.select("masterfponum", "po_style", "productcode", trigrams("po_style").alias("gb"))
-
+    ids = ["masterfponum", "sku_style"]
     # Trigram frequency within each master PO orders the trigrams, rarest first.
-    grams = (a.select("masterfponum", F.explode("ga").alias("g"))
-             .unionByName(b.select("masterfponum", F.explode("gb").alias("g"))))
+    grams = (missed.select("masterfponum", F.explode(trigrams("sku_style")).alias("g"))
+             .unionByName(targets.select("masterfponum", F.explode(trigrams("po_style")).alias("g"))))
     freq = grams.groupBy("masterfponum", "g").agg(F.count(F.lit(1)).alias("f"))
-    ids = ["masterfponum", "sku_style"]
+    a = cut_lineage(_ordered(missed, ids, "sku_style", freq))
+    b = cut_lineage(_ordered(targets, ["masterfponum", "po_style", "productcode"], "po_style", freq))
     best = None
     for least in (min_similarity, min_similarity / 2, 0.0):
-        found = cut_lineage(_closest(a if best is None else a.join(best, ids, "left_anti"), b, freq, least))
+        if best is not None:
+            a = a.join(best, ids, "left_anti")
+        found = cut_lineage(_closest(a, b, least))
         best = found if best is None else best.unionByName(found)
     return missed.join(best, ids, "left").select(
         *ids, F.col("b.row.po_style").alias("po_style"), F.col("b.row.productcode").alias("productcode"),
@@ -65,15 +66,17 @@ def fuzzy_style_match(sku_map_df: DataFrame, po_map: DataFrame, min_similarity:
         F.coalesce(F.col("b.row.similarity") >= F.lit(min_similarity), F.lit(False)).alias("accepted"))
 
 
-def _closest(a: DataFrame, b: DataFrame, freq: DataFrame, least: float) -> DataFrame:
-    """The most similar code of ``b`` for each code of ``a`` that has one at ``least`` or above."""
-    a_keys = _prefix(a, ["masterfponum", "sku_style"], "ga", freq, least)
-    b_keys = _prefix(b, ["masterfponum", "po_style", "productcode"], "gb", freq, least)
-    pairs = (a_keys.join(b_keys, ["masterfponum", "g"])
-             .select("masterfponum", "sku_style", "po_style", "productcode", "ga", "gb").distinct())
-    common = F.size(F.array_intersect("ga", "gb"))
+def _closest(a: DataFrame, b: DataFrame, least: float) -> DataFrame:
+    """The most similar code of ``b`` for each code of ``a`` that has one at ``least`` or above.
+
+    A pair that meets through several trigrams is scored for each: the aggregate takes it once,
+    and each task sends on only the best match it saw for a code, never the pairs.
+    """
+    pairs = _prefix(a, least).join(_prefix(b, least), ["masterfponum", "g"])
+    ga, gb = trigrams("sku_style"), trigrams("po_style")
+    common = F.size(F.array_intersect(ga, gb))
     scored = (pairs.select("masterfponum", "sku_style", "po_style", "productcode",
-                           (common / F.size(F.array_union("ga", "gb"))).alias("similarity"))
+                           (common / F.size(F.array_union(ga, gb))).alias("similarity"))
               .where(F.col("similarity") >= F.lit(least)))
     types = {f.name: f.dataType for f in scored.schema.fields}
     return scored.groupBy("masterfponum", "sku_style").agg(
@@ -81,16 +84,23 @@ def _closest(a: DataFrame, b: DataFrame, freq: DataFrame, least: float) -> DataF
                   ["po_style", "productcode", "similarity"], types).alias("b"))
 
 
-def _prefix(df: DataFrame, ids: list[str], grams: str, freq: DataFrame, t: float) -> DataFrame:
+def _ordered(df: DataFrame, ids: list[str], code: str, freq: DataFrame) -> DataFrame:
+    """``ids`` of each code and its trigrams, rarest first, joined to one string, ``grams``.
+
+    The trigram list of a code is as short as the code, so sorting it per code is cheap.
+    """
+    rows = df.select(*ids, F.explode(trigrams(code)).alias("g")).join(freq, ["masterfponum", "g"])
+    ordered = F.array_sort(F.collect_list(F.struct("f", "g")))
+    return rows.groupBy(*ids).agg(F.array_join(ordered["g"], "").alias("grams"))
+
+
+def _prefix(df: DataFrame, t: float) -> DataFrame:
     """The (id, trigram) rows of each code's prefix under the rarest-first order.
 
     A code of n trigrams keeps its first n - ceil(t * n) + 1: two codes with Jaccard
-    similarity of at least t share a trigram of both prefixes. The trigram list of a
-    code is as short as the code, so sorting it per code is cheap.
+    similarity of at least t share a trigram of both prefixes.
     """
-    rows = df.select(*ids, grams, F.explode(grams).alias("g")).join(freq, ["masterfponum", "g"])
-    ordered = rows.groupBy(*ids, grams).agg(F.array_sort(F.collect_list(F.struct("f", "g"))).alias("_o"))
-    n = F.size("_o")
-    keep = n - F.ceil(F.lit(t) * n - F.lit(1e-9)) + 1
-    return ordered.select(*ids, grams, F.explode(F.slice("_o", 1, F.greatest(keep, F.lit(1)).cast("int"))).alias("_k")) \
-        .select(*ids, grams, F.col("_k.g").alias("g"))
+    n = F.ceil(F.length("grams") / GRAM)
+    keep = F.least(n, F.greatest(n - F.ceil(F.lit(t) * n - F.lit(1e-9)) + 1, F.lit(1)))
+    first = F.transform(F.sequence(F.lit(1), keep.cast("int")), lambda i: F.substring("grams", (i - 1) * GRAM + 1, GRAM))
+    return df.select(*[c for c in df.columns if c != "grams"], F.explode(first).alias("g"))

@@ -139,6 +139,15 @@ def test_fuzzy_match_in_a_large_group_matches_brute_force(spark):
     assert got == best_by_hand(sku_styles, po_rows, 0.6)
 
 
+def test_fuzzy_match_sends_on_matches_and_not_pairs(spark):
+    sku = spark.createDataFrame([("M", "AB1", " ABAB1B1 ")], "masterfponum string, sku_style string, grams string")
+    po = spark.createDataFrame([("M", "AB2", "P", " ABAB2B2 ")], "masterfponum string, po_style string, productcode string, grams string")
+    found = matching._closest(sku, po, 0.0)
+    assert found.first()["b"]["row"]["similarity"] == 0.2
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
+
+
 def test_hs_code_suggestion_quality(spark, data_root):
     out = analytics.hs_code_suggestion(spark, f"{data_root}/sf0.01").collect()
     assert out and all(r.heading_accuracy >= 0.9 for r in out)
