@@ -97,7 +97,7 @@ def neighbours(words: DataFrame, folder: str) -> DataFrame:
     spelled = words.select("id", "word", F.length("word").alias("size"))
     ended = []
     while True:
-        placed = walks.join(spelled, "id")
+        placed = walks.join(spelled.hint("merge"), "id")
         ended.append(placed.where("at = size").select("id", "node"))
         onward = placed.where("at < size").withColumn("x", F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word")))
         onward = onward.withColumn("n", _label(F.col("size") - F.col("at"))).select(
