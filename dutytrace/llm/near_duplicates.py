@@ -185,15 +185,39 @@ def _prefixes(docs: DataFrame, how: Similarity) -> DataFrame:
     return docs.mapInArrow(describe, "n long, whole long, first long, prefix array<long>")
 
 
+def _place(id: Column) -> Column:
+    return F.pmod(id, F.lit(1 << MARK_BITS))
+
+
+def _marks(wanted: DataFrame) -> DataFrame:
+    """The places of the ids in ``wanted`` as a bitmap of 2**MARK_BITS bits, cut into rows: 1 MB whatever the corpus."""
+    place = _place(F.col("id"))
+    return (wanted.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+
+
+def without(docs: DataFrame, copies: DataFrame, id: str = "doc_id") -> DataFrame:
+    """``docs`` without those whose ``id`` is in ``copies``.
+
+    Documents that aren't marked stay where they are; only the others, which are the copies and
+    a few more, are moved to be compared by id. ``docs`` must have no columns ``part`` and ``bits``.
+    """
+    place = _place(F.col(id).cast("long"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marks = F.broadcast(_marks(copies.select(F.col(id).cast("long").alias("id"))))
+    near = docs.join(marks, F.bitmap_bucket_number(place) == F.col("part"), "left")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return near.where(~marked).select(docs.columns).union(
+        near.where(marked).select(docs.columns).join(copies.select(id), id, "left_anti").select(docs.columns))
+
+
 def _marked(wanted: DataFrame):
     """A function that tells which of an array of ids are in ``wanted``, and perhaps says so of some others.
 
-    Ids are marked in a bitmap of 2**MARK_BITS places, 1 MB whatever the corpus. With very
-    many wanted ids it lets more texts through, never fewer.
+    With very many wanted ids it lets more texts through, never fewer.
     """
-    place = F.pmod(F.col("id"), F.lit(1 << MARK_BITS))
-    parts = (wanted.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
-             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    parts = _marks(wanted).collect()
     size = 1 << 15  # bits of one part; the first part holds only place 0
     marks = np.zeros((1 << MARK_BITS) + 2 * size, bool)
     for part, bits in parts:

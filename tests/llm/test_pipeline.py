@@ -37,3 +37,32 @@ def test_further_columns_survive_whatever_their_names(spark):
         assert docs.columns == columns, name
     rows = docs.collect()
     assert rows and all(r[c] == r["doc_id"] * k for r in rows for k, c in enumerate(names))
+
+
+def _rows_moved(node):
+    """Rows that the exchanges of a plan that has run wrote, below ``node``."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_moved(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_moved(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_rows_moved(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_texts_without_copies_are_not_moved(spark, tmp_path):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    texts = [" ".join(f"w{i}x{k}" for k in range(9)) for i in range(300)]
+    # Ids on both sides of the borders between parts and bytes of the bitmap, and negative ones.
+    ids = [*range(-20, 130), *range(32700, 32850)]
+    copies = {i + 10**6: t for i, t in zip(ids, texts) if i % 9 == 0}
+    rows = [(i, t, "en", "web", len(t)) for i, t in [*zip(ids, texts), *copies.items()]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    spark.conf.set(key, "-1")
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+        assert sorted(r["doc_id"] for r in kept.collect()) == ids
+        assert _rows_moved(kept._jdf.queryExecution().executedPlan()) < 0.5 * len(ids)
+    finally:
+        spark.conf.set(key, before)
