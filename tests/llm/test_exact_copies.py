@@ -3,6 +3,7 @@ import random
 import re
 import tempfile
 from collections import defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -64,3 +65,13 @@ def test_repeated_rows_keep_one_and_empty_tables_none(spark):
     index = CopyIndex(spark, source, tempfile.mkdtemp())
     index.update()
     assert index.decisions().count() == 0
+
+
+def test_state_takes_no_more_disk_than_it_fills(spark):
+    source = tempfile.mkdtemp() + "/docs"
+    write(spark, [(1, "a"), (2, "b")], source)
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    before = set(local.rglob("MANIFEST-*"))
+    CopyIndex(spark, source, tempfile.mkdtemp()).update()
+    made = set(local.rglob("MANIFEST-*")) - before
+    assert made and max(512 * f.stat().st_blocks for f in made) < 1 << 20
