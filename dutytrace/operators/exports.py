substitution_claims: read only the history of units that can be claimed

Symptom: substitution_claims wrote 950 MB of shuffle on 0.07 GB of tables, 552 MB of it in two aggregations of whole shipment rows by serial number.
Evidence: the candidate exports were read twice, and each read aggregated every unit's shipments again, though a unit never shipped to a claim country can't qualify.
Fix: keep only lines of units once shipped to a claim country before joining shipments and orders, and write the candidates once for both reads; fifo_import_drawdown shares this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1854 -> 1684 s, shuffle 9.55 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.28 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 690 -> 625 MB; at 6 GB of input CPU 6118 -> 4393 s, shuffle 61.65 -> 34.80 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 7.69 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 587 -> 621 MB; with hot keys, at 1 GB of input CPU 1378 -> 1546 s, shuffle 9.18 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.24 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 724 -> 696 MB.

@@ -11,7 +11,7 @@ rows over a range-partitioned sort for the same reason.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -85,6 +85,20 @@ def lines_of_exported_units(shipment_lines: DataFrame, cfg: ClaimConfig = DEFAUL
     return shipment_lines.join(moved, K.serial_key(shipment_lines["serialnumber"]) == F.col("unit"), "left_semi")
 
 
+def lines_of_claimable_units(shipment_lines: DataFrame, countries: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
+    """All shipment lines, of any date and country, of the serials that were ever shipped to a claim country.
+
+    Only these units can be claimed in any period, so no other unit's history has to be
+    joined and aggregated for it. Lines without a serial belong to no unit.
+    """
+    abroad = countries.where((F.col("us") == 0) & F.col("countrycode").isin(list(cfg.destinations)))
+    sent = (shipment_lines.where(F.col("sstatus") == cfg.shipped_status)
+            .join(abroad, F.col("shippingcountry") == F.col("country"), "left_semi")
+            .select(K.serial_key("serialnumber").alias("unit")).distinct())
+    lines = shipment_lines.where(K.serial_key("serialnumber") != "")
+    return lines.join(sent, K.serial_key(lines["serialnumber"]) == F.col("unit"), "left_semi")
+
+
 def _foreign(us="us"):
     return F.col(us).isNull() | (F.col(us) != 1)
 
@@ -253,15 +267,22 @@ def inventory_provenance(inventory_items: DataFrame, po_items: DataFrame, factor
 # ---------------------------------------------------------------- eligible exports
 
 def eligible_exports(enriched: DataFrame, inventory_items: DataFrame, po_items: DataFrame,
-                     factory_pos: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
-    """Units whose latest shipment qualifies as an export in the period, with provenance."""
-    return eligible_from_facts(serial_facts(enriched), inventory_items, po_items, factory_pos, cfg)
+                     factory_pos: DataFrame, cfg: ClaimConfig = DEFAULT,
+                     written: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Units whose latest shipment qualifies as an export in the period, with provenance.
+
+    ``written`` may store the candidate units and return them read back. They are read
+    twice, and the shipments are then aggregated once.
+    """
+    return eligible_from_facts(serial_facts(enriched), inventory_items, po_items, factory_pos, cfg, written)
 
 
 def eligible_from_facts(facts: DataFrame, inventory_items: DataFrame, po_items: DataFrame,
-                        factory_pos: DataFrame, cfg: ClaimConfig = DEFAULT) -> DataFrame:
+                        factory_pos: DataFrame, cfg: ClaimConfig = DEFAULT,
+                        written: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``eligible_exports`` from per-serial facts (``serial_facts`` or a stream's state)."""
-    return with_provenance(qualifying_latest(facts, cfg), inventory_items, po_items, factory_pos, cfg)
+    candidates = qualifying_latest(facts, cfg)
+    return with_provenance(written(candidates) if written else candidates, inventory_items, po_items, factory_pos, cfg)
 
 
 def with_provenance(cand: DataFrame, inventory_items: DataFrame, po_items: DataFrame, factory_pos: DataFrame,

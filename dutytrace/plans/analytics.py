@@ -30,7 +30,8 @@ def _drawdown(run: ClaimRun, span: Period) -> tuple[DataFrame, DataFrame, DataFr
     """The eligible exports in ``span``, the import lots, and the units allocated to them."""
     src, cfg = run.src, run.cfg
     history = imp.eligible_imports_all(run.imports_final, src.sku_lines, cfg, sql_null_rules=False)
-    exports = exp.eligible_exports(run.enriched, src.inventory_items, src.po_items, src.factory_pos, cfg.with_period(span))
+    exports = exp.eligible_exports(run.enriched_claimable, src.inventory_items, src.po_items, src.factory_pos, cfg.with_period(span),
+                                   written=lambda units: run.ws.replace(units, f"allocation/candidates_{span.key}"))
     exports = run.ws.replace(exports, f"allocation/exports_{span.key}")
     lots = allocation.import_lots(run.sku_map, history)
     return exports, lots, allocation.fifo_import_drawdown(lots, allocation.export_units(exports))

@@ -74,6 +74,11 @@ class ClaimRun:
     def enriched(self) -> DataFrame:
         return self._enriched(self.src.shipment_lines)
 
+    @cached_property
+    def enriched_claimable(self) -> DataFrame:
+        """``enriched`` with the history of the units that can be claimed in some period."""
+        return self._enriched(exp.lines_of_claimable_units(self.src.shipment_lines, self.src.countries, self.cfg))
+
     def _enriched(self, shipment_lines: DataFrame) -> DataFrame:
         s = self.src
         return exp.enrich_shipments(shipment_lines, s.shipments, s.sales_orders, s.site_flags,

@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 
 from dutytrace.config import ClaimConfig, Period
-from dutytrace.operators.exports import lines_of_exported_units
-from dutytrace.plans import stages
+from dutytrace.operators.exports import eligible_exports, lines_of_claimable_units, lines_of_exported_units
+from dutytrace.plans import analytics, stages
+from dutytrace.plans.claim_run import ClaimRun
+from tests.support import diff
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -42,3 +44,26 @@ def test_only_units_exported_in_the_period_keep_their_history(spark):
     found = lines_of_exported_units(df, cfg)
     assert sorted(r.serialnumber for r in found.collect()) == ["1", "2", "3", "s1", "s1"]
     assert found.columns == df.columns
+
+
+def test_only_units_sent_to_a_claim_country_keep_their_history(spark):
+    countries = spark.createDataFrame([("Canada", "CA", 0), ("Chile", "CL", None), ("France", "FR", 0), ("United States", "US", 1)],
+                                      "country string, countrycode string, us int")
+    rows = [("s1", "shipped", "Canada"), ("1", "returned", "United States"), ("1", None, None), ("1", "returned", "United States"),
+            ("2", "pending", "Canada"), ("3", "shipped", "Chile"), ("4", "shipped", "France"), ("5", "shipped", None),
+            ("s", "shipped", "Canada"), (None, "shipped", "Canada")]
+    df = spark.createDataFrame(rows, "serialnumber string, sstatus string, shippingcountry string")
+    found = lines_of_claimable_units(df, countries)
+    assert sorted((tuple(r) for r in found.collect()), key=str) == sorted(rows[:4], key=str)
+    assert found.columns == df.columns
+
+
+def test_exports_of_all_time_need_only_claimable_units_and_one_aggregation(spark, data_root, workspace):
+    run = ClaimRun(spark, f"{data_root}/odd", workspace=workspace)
+    s, cfg = run.src, run.cfg.with_period(analytics.ALL_TIME)
+    exports = lambda enriched, **more: eligible_exports(enriched, s.inventory_items, s.po_items, s.factory_pos, cfg, **more)
+    found = exports(run.enriched_claimable, written=lambda units: run.ws.replace(units, "candidates"))
+    rows = found.collect()
+    assert rows and not diff(rows, exports(run.enriched).collect())
+    assert run.enriched_claimable.count() < run.enriched.count()
+    assert not [f for f in found.inputFiles() if "shipment" in f]
