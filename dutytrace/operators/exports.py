claim_evidence: trace only units that can be claimed

Symptom: claim_evidence wrote 92 MB of shuffle on 0.01 GB of tables, nine times what it reads.
Evidence: most of it was the state of every unit at every quarter's end, shuffled twice as whole shipment rows; then all shipments were joined again and all inventory traced to its orders, for few claimed units.
Fix: take only units once shipped to a claim country, join their shipments once and store them for the states and the dispatches, carry no spare row copies into the window, and trace only claimed inventory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1562 -> 1302 s, shuffle 9.65 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 1.73 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 690 -> 625 MB; at 6 GB of input CPU 4831 -> 3363 s, shuffle 59.50 -> 27.99 GB, spill 0.00 -> 0.00 GB, read 15.71 -> 9.22 GB, longest task 15 -> 29 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 1658 -> 1198 s, shuffle 9.50 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 1.71 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 724 -> 652 MB.

@@ -31,6 +31,8 @@ ENRICHED_TYPES = {f.name: f.dataType for f in schemas.ENRICHED_SHIPMENTS.fields}
 LATEST_ORDER = [("rdate", True), ("shipmentid", True)]
 # Oldest first; equal times by the lower shipment id, then the whole row.
 EARLIEST_ORDER = [("rdate", False), ("shipmentid", False)]
+# Ties go by the row's columns in turn, so those after ``us`` can't change which ``us`` comes first.
+UP_TO_US = ENRICHED[:ENRICHED.index("us") + 1]
 
 
 def enrich_shipments(shipment_lines: DataFrame, shipments: DataFrame, sales_orders: DataFrame,
@@ -189,15 +191,17 @@ def serial_quarters(enriched: DataFrame) -> DataFrame:
     """
     states = enriched.groupBy("serialnumber_join", F.trunc("dispatchdate", "quarter").alias("dispatched")).agg(
         first_row(LATEST_ORDER, ENRICHED, ENRICHED_TYPES).alias("_latest"),
-        first_row(EARLIEST_ORDER, ENRICHED, ENRICHED_TYPES).alias("_first"),
+        first_row(EARLIEST_ORDER, UP_TO_US, ENRICHED_TYPES).alias("_first"),
         F.min("rdate").alias("first_dispatch"),
         F.min(F.when(_foreign(), F.col("rdate"))).alias("_foreign"))
+    states = states.select("serialnumber_join", "dispatched", F.col("_latest.row").alias("latest"), "first_dispatch",
+                           F.col("_first.row.us").alias("_first_us"), "_foreign")
     w = Window.partitionBy("serialnumber_join").orderBy("dispatched")
     every = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return states.select(
-        "serialnumber_join", "dispatched", F.col("_latest.row").alias("latest"), "first_dispatch",
+        "serialnumber_join", "dispatched", "latest", "first_dispatch",
         F.lead("dispatched").over(w).alias("next_quarter"), F.lead("first_dispatch").over(w).alias("next_dispatch"),
-        F.first("_first").over(every)["row"]["us"].alias("firstshipmentcountry_us"),
+        F.first("_first_us").over(every).alias("firstshipmentcountry_us"),
         F.min("_foreign").over(every).alias("firstintlshipmentdate"))
 
 

@@ -67,6 +67,12 @@ def claims_to_withdraw(refunds: DataFrame, states: DataFrame) -> DataFrame:
             .select("quarter", "serialnumber", "entries", "refund", "next_dispatch", "claimed_again"))
 
 
+def claimed_inventory(claims: DataFrame, inventory_items: DataFrame) -> DataFrame:
+    """The received units that ``claims`` name."""
+    units = claims.select(F.col("serialnumber").alias("unit"))
+    return inventory_items.join(units, F.concat(F.lit("s"), inventory_items["serialnumber"].cast("string")) == F.col("unit"), "left_semi")
+
+
 def claim_evidence(claims: DataFrame, inventory_items: DataFrame, provenance: DataFrame, sku_lines: DataFrame,
                    enriched: DataFrame) -> DataFrame:
     """The purchase, import, receipt and shipping records behind each claimed unit and entry.

@@ -62,9 +62,10 @@ class QuarterlyClaims:
         table = PartitionedTable(self.run.spark, self.ws.path(PICKS), picks.schema, "delivered", "delivered_quarter")
         return clm.current_imports(self._extend(table, picks).drop("delivered_quarter"), eligible)
 
-    def unit_states(self) -> DataFrame:
-        """Where each unit stood at every quarter's end."""
-        return self.ws.replace(exp.serial_quarters(self.run.enriched), "unit_states")
+    def unit_states(self, enriched: DataFrame | None = None) -> DataFrame:
+        """Where each unit that can be claimed in some quarter stood at every quarter's end."""
+        enriched = self.run.enriched_claimable if enriched is None else enriched
+        return self.ws.replace(exp.serial_quarters(enriched), "unit_states")
 
     def claims(self, states: DataFrame | None = None) -> DataFrame:
         """The claim lines of every quarter; those from ``since`` on are written anew."""
@@ -122,5 +123,8 @@ def claim_evidence(spark: SparkSession, source_dir: str, cfg: ClaimConfig = DEFA
     """The records that prove each claimed unit's identity to customs."""
     runs = QuarterlyClaims(spark, source_dir, cfg, workspace)
     s = runs.src
-    provenance = exp.inventory_provenance(s.inventory_items, s.po_items, s.factory_pos, cfg)
-    return ref.claim_evidence(runs.claims(), s.inventory_items, provenance, s.sku_lines, runs.run.enriched)
+    shipped = runs.ws.replace(runs.run.enriched_claimable, "evidence/shipped")
+    claims = runs.claims(runs.unit_states(shipped))
+    received = runs.ws.replace(ref.claimed_inventory(claims, s.inventory_items), "evidence/received")
+    provenance = exp.inventory_provenance(received, s.po_items, s.factory_pos, cfg)
+    return ref.claim_evidence(claims, received, provenance, s.sku_lines, shipped)

@@ -152,6 +152,26 @@ def test_evidence_ignores_repeated_rows(spark, data_root, workspace):
     assert row["dispatches"] == sorted(set(row["dispatches"])) and row["dispatches"][-1].date() + dt.timedelta(days=1) == row["exportdate"]
 
 
+def test_evidence_reads_only_records_of_units_that_can_be_claimed(spark, data_root, workspace):
+    source = f"{data_root}/odd"
+    found = quarters.claim_evidence(spark, source, workspace=workspace)
+    assert not [f for f in found.inputFiles() if "/inventory_items" in f or "/shipment" in f]
+    s = SourceTables(spark, source)
+    provenance = exp.inventory_provenance(s.inventory_items, s.po_items, s.factory_pos)
+    claims = quarters.sequential_claim_runs(spark, source, workspace=f"{workspace}/again")
+    whole = ref.claim_evidence(claims, s.inventory_items, provenance, s.sku_lines, stages.enrich_shipments(spark, source)).collect()
+    assert whole and not diff(found.collect(), whole)
+
+
+def test_first_shipments_of_one_time_go_by_the_whole_row(spark):
+    at = dt.datetime(2023, 2, 1)
+    rows = [dict(serialnumber_join=unit, invoice=invoice, us=us, productcode=product, shipmentid=7, rdate=at, dispatchdate=at.date())
+            for unit, invoice, us, product in [("1", "B", 0, "a"), ("1", "A", 1, "b"), ("1", "A", None, "c"), ("2", "A", 0, "b"), ("2", "A", 1, "a"), (None, "A", 1, None)]]
+    enriched = spark.createDataFrame([tuple(r.get(c) for c in exp.ENRICHED) for r in rows], schemas.ENRICHED_SHIPMENTS)
+    first = lambda df: sorted(((r[0], r[1]) for r in df.select("serialnumber_join", "firstshipmentcountry_us").collect()), key=str)
+    assert first(exp.serial_quarters(enriched)) == first(exp.serial_facts(enriched)) == [("1", None), ("2", 0), (None, 1)]
+
+
 def test_two_runs_can_be_read_at_once(spark, data_root):
     first = stages.claim_lines(spark, f"{data_root}/odd")
     stages.claim_lines(spark, f"{data_root}/odd", ClaimConfig(period=Period(D(2022, 1, 1), D(2022, 2, 1))))
