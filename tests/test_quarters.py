@@ -152,6 +152,16 @@ def test_evidence_ignores_repeated_rows(spark, data_root, workspace):
     assert row["dispatches"] == sorted(set(row["dispatches"])) and row["dispatches"][-1].date() + dt.timedelta(days=1) == row["exportdate"]
 
 
+def test_states_are_kept_for_units_that_can_be_claimed_alone(spark, data_root, workspace):
+    runs = quarters.QuarterlyClaims(spark, f"{data_root}/odd", workspace=workspace)
+    every = exp.serial_quarters(runs.run.enriched).collect()
+    found = runs.unit_states().collect()
+    units = {r["serialnumber_join"] for r in found}
+    assert units and not diff(found, [r for r in every if r["serialnumber_join"] in units])
+    left_out = [r["latest"] for r in every if r["serialnumber_join"] not in units]
+    assert left_out and not [r for r in left_out if r["sstatus"] == "shipped" and r["us"] == 0 and r["customercountrycode"] in ("CA", "CL", "MX")]
+
+
 def test_evidence_reads_only_records_of_units_that_can_be_claimed(spark, data_root, workspace):
     source = f"{data_root}/odd"
     found = quarters.claim_evidence(spark, source, workspace=workspace)
